@@ -159,7 +159,9 @@ def running_plays_per_user(facts: DataFrame) -> DataFrame:
     """Each user's plays per day and the running total over days. The window
     runs over one aggregated row per (user, day)."""
     daily = facts.groupBy("user_id", F.to_date("start_time").alias("day")).agg(_plays_count())
-    w = (Window.partitionBy("user_id").orderBy("day")
+    # A day that is unknown (no ts) sorts last, so known days' totals do
+    # not depend on it.
+    w = (Window.partitionBy("user_id").orderBy(F.col("day").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.withColumn("cumulative_plays", F.sum("plays").over(w))
 

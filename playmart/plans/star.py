@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import specs
-from playmart.functions.time import calendar_parts, epoch_ms_to_timestamp
+from playmart.functions.time import (
+    calendar_parts,
+    epoch_ms_to_timestamp,
+    iso_week,
+    weekday_sunday_zero,
+)
 from playmart.operators.constraints import guarded
+from playmart.operators.dimensions import broadcast_if_small, first_per_key
 from playmart.operators.identity import assign_dense_ids
 from playmart.operators.skew import salted_join
 from playmart.session import read_table
@@ -145,3 +151,44 @@ def songplays_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time rows of the facts build_songplays would write (ids play no part)."""
     return build_time(checked_songplay_rows(_events(spark, data_dir), _songs(spark, data_dir)))
+
+
+def star_join(songplays: DataFrame, users: DataFrame, songs: DataFrame,
+              artists: DataFrame, time: DataFrame | None = None) -> DataFrame:
+    """Each fact with its dimension rows, one output row per fact.
+
+    Every dimension is first reduced to one row per key (the row sorting
+    first by its other columns, NULLs last), so repeated dimension keys
+    cannot multiply facts. The reduced user, song and artist tables are
+    broadcast when their size is proven small. A time row is a pure function
+    of its start_time, so without a stored ``time`` table its columns are
+    computed in place rather than joined, which saves a fact-sized shuffle.
+    """
+    u = first_per_key(users, "user_id").select(
+        "user_id", F.col("first_name").alias("user_first_name"),
+        F.col("last_name").alias("user_last_name"), F.col("gender").alias("user_gender"))
+    s = first_per_key(songs, "song_id").select(
+        "song_id", F.col("title").alias("song_title"), F.col("year").alias("song_year"),
+        F.col("duration").alias("song_duration"))
+    a = first_per_key(artists, "artist_id").select(
+        "artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
+    out = (songplays
+           .join(broadcast_if_small(u), "user_id", "left")
+           .join(broadcast_if_small(s), "song_id", "left")
+           .join(broadcast_if_small(a), "artist_id", "left"))
+    if time is None:
+        out = out.select("*", iso_week("start_time").cast("smallint").alias("time_week"),
+                         weekday_sunday_zero("start_time").cast("smallint").alias("time_weekday"))
+    else:
+        t = first_per_key(time, "start_time").select(
+            "start_time", F.col("week").alias("time_week"), F.col("weekday").alias("time_weekday"))
+        out = out.join(t, "start_time", "left")
+    return out.select(*specs.SONGPLAYS.names, "user_first_name", "user_last_name", "user_gender",
+                      "song_title", "song_year", "song_duration", "artist_name",
+                      "artist_location", "time_week", "time_weekday")
+
+
+def star_join_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, songs = _events(spark, data_dir), _songs(spark, data_dir)
+    return star_join(build_songplays(events, songs), user_rows(events), song_rows(songs),
+                     artist_rows(songs))

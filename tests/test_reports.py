@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playmart.plans import reference_sql, reports, star
+from playmart.plans import quality, reference_sql, reports, star
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = {
@@ -43,8 +43,40 @@ CASES = {
 }
 
 
+# The odd tables hold NULL keys in every source, so each star build must
+# refuse them rather than write a row that breaks a required column.
+REJECTS_ODD = {"build_users", "build_songs", "build_artists", "build_time"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, name):
-    folder = sf_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matches_reference(spark, name, sf):
+    folder = sf_dir(sf)
     df = CASES[name](spark, folder)
+    if sf == "odd" and name in REJECTS_ODD:
+        with pytest.raises(Exception, match="required column"):
+            df.collect()
+        return
+    assert_same_rows(df, duck(folder), reference_sql(name), columns=df.columns)
+
+QUALITY = {
+    "catalogue_quality_report": quality.catalogue_quality_report_from_dir,
+    "artist_location_conflicts": quality.artist_location_conflicts_from_dir,
+    "dedupe_events": quality.dedupe_events_from_dir,
+    "duplicate_events_report": quality.duplicate_events_report_from_dir,
+    "check_required_columns": quality.check_required_columns_from_dir,
+    "check_column_widths": quality.check_column_widths_from_dir,
+    "audit_primary_keys": quality.audit_primary_keys_from_dir,
+    "audit_foreign_keys": quality.audit_foreign_keys_from_dir,
+    "star_join": star.star_join_from_dir,
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUALITY))
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quality_matches_reference(spark, name, sf):
+    folder = sf_dir(sf)
+    if sf == "odd" and name == "star_join":
+        pytest.skip("the odd tables hold a matched play without a user, which the fact build rejects")
+    df = QUALITY[name](spark, folder)
     assert_same_rows(df, duck(folder), reference_sql(name), columns=df.columns)
