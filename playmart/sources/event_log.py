@@ -43,22 +43,29 @@ def _any(flags: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
 
 
-def _parsed_objects(body: Column, paths: list[str], spec: specs.TableSpec) -> Column:
-    """array<struct> with, per object: malformed, bad_value, too_wide and the
-    raw text of every column."""
-    def one(piece: Column) -> Column:
-        v = F.try_parse_json(piece)
-        malformed = ~(piece.startswith("{") & piece.endswith("}")) | v.isNull()
-        raws = {c.name: value_text(v, p) for c, p in zip(spec.columns, paths)}
-        bad = _any([nullif_blank(raws[c.name]).isNotNull()
-                    & nullif_blank(raws[c.name]).try_cast(c.type).isNull()
+def _parse_stages(lines: DataFrame, paths: list[str], spec: specs.TableSpec,
+                  keep: list[str]) -> DataFrame:
+    """Adds ``objs``: array<struct> with, per object, malformed, bad_value,
+    too_wide and the raw text of every column. Each stage is its own
+    projection so every object is parsed once and every value read once
+    (expressions inside lambdas are not shared between uses)."""
+    step1 = lines.select(*keep, F.transform(split_objects(F.col("body")), lambda p: F.struct(
+        p.alias("text"), F.try_parse_json(p).alias("v"))).alias("objs"))
+    step2 = step1.select(*keep, F.transform("objs", lambda o: F.struct(
+        (~(o["text"].startswith("{") & o["text"].endswith("}")) | o["v"].isNull()).alias("malformed"),
+        *[value_text(o["v"], p).alias(c.name) for c, p in zip(spec.columns, paths)],
+    )).alias("objs"))
+
+    def faults(o: Column) -> Column:
+        bad = _any([nullif_blank(o[c.name]).isNotNull()
+                    & nullif_blank(o[c.name]).try_cast(c.type).isNull()
                     for c in spec.columns if c.type in NUMERIC])
-        wide = _any([F.coalesce(utf8_bytes(raws[c.name]) > c.width, F.lit(False))
+        wide = _any([F.coalesce(utf8_bytes(o[c.name]) > c.width, F.lit(False))
                      for c in spec.columns if c.type == "string" and c.width is not None])
-        return F.struct(malformed.alias("malformed"), F.coalesce(bad, F.lit(False)).alias("bad_value"),
-                        wide.alias("too_wide"),
-                        *[raws[c.name].alias(c.name) for c in spec.columns])
-    return F.transform(split_objects(body), one)
+        return F.struct(o["malformed"].alias("malformed"),
+                        F.coalesce(bad, F.lit(False)).alias("bad_value"), wide.alias("too_wide"),
+                        *[o[c.name].alias(c.name) for c in spec.columns])
+    return step2.select(*keep, F.transform("objs", faults).alias("objs"))
 
 
 def _typed(obj: str, spec: specs.TableSpec) -> list[Column]:
@@ -70,6 +77,14 @@ def _typed(obj: str, spec: specs.TableSpec) -> list[Column]:
     return out
 
 
+def _exploded(lines: DataFrame, keep: list[str], spec: specs.TableSpec) -> DataFrame:
+    """One typed row per object. ``explode_outer`` is used because a plain
+    explode makes the optimizer add a non-empty-array filter below the
+    parsing projection, which would parse every line a second time."""
+    objs = lines.select(*keep, F.explode_outer("objs").alias("o")).where(F.col("o").isNotNull())
+    return objs.select(*keep, *_typed("o", spec))
+
+
 def blank(body: Column) -> Column:
     return body.rlike(r"^\s*$")
 
@@ -78,8 +93,8 @@ def parsed_lines(log_lines: DataFrame, paths: list[str],
                  spec: specs.TableSpec = specs.STAGING_EVENTS) -> DataFrame:
     """Non-blank lines with their parsed objects and line-level faults."""
     lines = log_lines.where(~blank(F.col("body")))
-    objs = _parsed_objects(F.col("body"), paths, spec)
-    return lines.select("path", "line_no", "body", objs.alias("objs")).select(
+    parsed = _parse_stages(lines, paths, spec, ["path", "line_no", "body"])
+    return parsed.select(
         "*",
         F.exists("objs", lambda o: o["malformed"]).alias("malformed"),
         F.exists("objs", lambda o: o["bad_value"]).alias("bad_value"),
@@ -99,8 +114,7 @@ def load_event_staging(log_lines: DataFrame, paths: list[str],
             F.lit("value of the wrong type in "), F.col("path"), F.lit(" line "),
             F.col("line_no").cast("string"))))
         .otherwise(F.col("objs")).alias("objs"))
-    rows = checked.select(F.explode("objs").alias("o")).select(*_typed("o", spec))
-    return guarded(rows, spec)
+    return guarded(_exploded(checked, [], spec), spec)
 
 
 def quarantine_split(log_lines: DataFrame, paths: list[str],
@@ -114,8 +128,7 @@ def quarantine_split(log_lines: DataFrame, paths: list[str],
               .when(F.col("bad_value"), F.lit("bad_value"))
               .when(F.col("too_wide"), F.lit("too_wide")))
     flagged = lines.withColumn("reason", reason)
-    good = (flagged.where(F.col("reason").isNull())
-            .select(F.explode("objs").alias("o")).select(*_typed("o", spec)))
+    good = _exploded(flagged.where(F.col("reason").isNull()), [], spec)
     bad = flagged.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "body")
     return good, bad
 
@@ -144,20 +157,18 @@ def load_event_staging_with_path(log_lines: DataFrame, paths: list[str],
                F.raise_error(F.concat(F.lit("cannot load "), F.col("path"), F.lit(" line "),
                                       F.col("line_no").cast("string"))))
         .otherwise(F.col("objs")).alias("objs"))
-    rows = checked.select("path", F.explode("objs").alias("o")).select("path", *_typed("o", spec))
-    return rows
+    return _exploded(checked, ["path"], spec)
 
 
 def file_summary(log_lines: DataFrame, paths: list[str],
                  spec: specs.TableSpec = specs.STAGING_EVENTS) -> DataFrame:
     """Per log file: lines, blank lines, objects, lines with several
     objects, the objects' ts range and objects with no user id. Lines are
-    summarised in place and then aggregated per file; no object is exploded."""
+    summarised in place (a blank line has no objects) and then aggregated
+    per file; no object is exploded."""
     user_col = spec.columns[-1].name
-    objs = _parsed_objects(F.col("body"), paths, spec)
-    per_line = log_lines.select(
-        "path", blank(F.col("body")).alias("is_blank"),
-        F.when(blank(F.col("body")), F.array()).otherwise(objs).alias("objs"))
+    marked = log_lines.select("path", "body", blank(F.col("body")).alias("is_blank"))
+    per_line = _parse_stages(marked, paths, spec, ["path", "is_blank"])
     ts = F.transform("objs", lambda o: nullif_blank(o["ts"]).try_cast("bigint"))
     lines = per_line.select(
         "path", "is_blank", F.size("objs").alias("n_objs"),

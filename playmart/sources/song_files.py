@@ -35,9 +35,12 @@ def scan_prefix(song_files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
 
 def explode_objects(song_files: DataFrame) -> DataFrame:
     """One row per top-level object: path, 1-based ordinal, object text."""
+    # posexplode_outer keeps the optimizer from adding a non-empty filter
+    # that would split every file a second time; empty files give no row.
     return song_files.select(
-        "path", F.posexplode(split_objects(F.col("body"))).alias("pos", "object")
-    ).select("path", (F.col("pos") + 1).cast("int").alias("ordinal"), "object")
+        "path", F.posexplode_outer(split_objects(F.col("body"))).alias("pos", "object")
+    ).where(F.col("object").isNotNull()).select(
+        "path", (F.col("pos") + 1).cast("int").alias("ordinal"), "object")
 
 
 def _converted(obj: Column, spec: specs.TableSpec) -> list[Column]:
