@@ -10,7 +10,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+# Spark types of the DDL type names used in the specs.
+TYPES: dict[str, DataType] = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(),
+    "smallint": ShortType(), "double": DoubleType(), "timestamp_ntz": TimestampNTZType(),
+}
 
 # Width of an undeclared varchar, in bytes.
 DEFAULT_WIDTH = 256
@@ -52,7 +68,7 @@ class TableSpec:
         return next(c for c in self.columns if c.name == name)
 
     def schema(self) -> StructType:
-        return StructType([StructField(c.name, _parse_datatype_string(c.type), True)
+        return StructType([StructField(c.name, TYPES[c.type], True)
                            for c in self.columns])
 
     def ddl(self) -> str:
