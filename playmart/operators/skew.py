@@ -21,6 +21,9 @@ from pyspark.sql.types import StructField, StructType
 DEFAULT_HOT_SHARE = 0.01
 # The sketch returns at most about 1/support keys; refuse anything larger.
 MAX_HOT_KEYS = 10_000
+# A small side with at most this many rows is broadcast instead: the big side
+# then never shuffles, so its hot keys cannot skew any task.
+BROADCAST_ROWS = 1_000_000
 
 
 def all_not_null(columns: list[str]) -> Column:
@@ -47,6 +50,20 @@ def _hot_frame(spark: SparkSession, df: DataFrame, keys: list[str],
     return spark.createDataFrame(values, schema).withColumn("__hot", F.lit(True))
 
 
+def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: list[str],
+                   small_keys: list[str], broadcast_rows: int = BROADCAST_ROWS,
+                   share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Inner equi-join that no hot key of ``big`` can skew: a broadcast hash
+    join when ``small`` is proven to hold at most ``broadcast_rows`` rows,
+    otherwise a salted shuffle join. The result has big's columns then
+    small's; NULL keys never match."""
+    if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        big = big.where(all_not_null(big_keys))
+        cond = [big[b] == small[s] for b, s in zip(big_keys, small_keys)]
+        return big.join(F.broadcast(small), cond, "inner")
+    return salted_join(big, small, big_keys, small_keys, share=share)
+
+
 def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str],
                 small_keys: list[str], salts: int | None = None,
                 share: float = DEFAULT_HOT_SHARE) -> DataFrame:

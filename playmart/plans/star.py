@@ -21,7 +21,7 @@ from playmart.functions.time import (
 from playmart.operators.constraints import guarded
 from playmart.operators.dimensions import broadcast_if_small, first_per_key
 from playmart.operators.identity import assign_dense_ids
-from playmart.operators.skew import salted_join
+from playmart.operators.skew import skew_safe_join
 from playmart.session import read_table
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id",
@@ -82,14 +82,15 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     Plays join the catalogue on exact title and artist name; a NULL never
     matches and several catalogue rows fan a play out. Milliseconds are
     dropped before the distinct, so resends within one second collapse.
-    The join spreads hot songs over many tasks (``salted_join``).
+    A catalogue of proven small size is broadcast; a larger one is joined
+    with hot songs salted over many tasks (``skew_safe_join``).
     """
     plays = song_plays(events).select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         "user_id", "level", "session_id", "location", "user_agent", "song", "artist",
     )
     catalogue = songs.select("title", "artist_name", "song_id", "artist_id").distinct()
-    matched = salted_join(plays, catalogue, ["song", "artist"], ["title", "artist_name"])
+    matched = skew_safe_join(plays, catalogue, ["song", "artist"], ["title", "artist_name"])
     return matched.select(*FACT_COLUMNS).distinct()
 
 
