@@ -3,10 +3,11 @@ by how often listening sessions lead into them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components, pagerank
+from playmart.operators.sequences import with_previous
 from playmart.plans import star
 from playmart.plans.reports import co_played_artists
 from playmart.session import read_table
@@ -25,15 +26,16 @@ def artist_coplay_components(facts: DataFrame, min_sessions: int = 3) -> DataFra
 def song_transitions(events: DataFrame) -> DataFrame:
     """Weighted song-to-next-song edges within listening sessions: distinct
     play rows ordered by ts, item_in_session, song and artist per
-    (user, session); each consecutive pair counts once."""
+    (user, session); each consecutive pair counts once. The previous play
+    comes from per-(session, day) windows, so a long session is split."""
     plays = (events.where((F.col("page") == "NextSong") & F.col("song").isNotNull()
                           & F.col("artist").isNotNull() & F.col("user_id").isNotNull()
                           & F.col("session_id").isNotNull() & F.col("ts").isNotNull())
              .distinct())
-    w = Window.partitionBy("user_id", "session_id").orderBy("ts", "item_in_session", "song", "artist")
-    node = F.struct("song", "artist")
-    pairs = plays.select(node.alias("src"), F.lead(node).over(w).alias("dst"))
-    return (pairs.where(F.col("dst").isNotNull())
+    linked = with_previous(plays, ["user_id", "session_id"], "ts",
+                           ["ts", "item_in_session", "song", "artist"], ["song", "artist"])
+    pairs = linked.select(F.col("prev").alias("src"), F.struct("song", "artist").alias("dst"))
+    return (pairs.where(F.col("src").isNotNull())
             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 

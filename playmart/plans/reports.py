@@ -18,6 +18,7 @@ from playmart.functions.time import (
     weekday_sunday_zero,
 )
 from playmart.operators.dimensions import first_per_key
+from playmart.operators.sequences import running_count, with_previous
 from playmart.operators.skew import salted_join
 from playmart.plans import star
 from playmart.session import read_table
@@ -317,15 +318,17 @@ def session_length_histogram(events: DataFrame) -> DataFrame:
 
 
 def sessionize_by_inactivity(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
-    """Visits per user split where more than ``gap_ms`` passes between events."""
+    """Visits per user split where more than ``gap_ms`` passes between events.
+    Each event is linked to the user's previous event and numbered with a
+    running count of visit starts, both computed per (user, day) so a heavy
+    user's history is spread over many tasks."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()) \
         .select("user_id", "ts", (F.col("page") == "NextSong").alias("is_play"))
-    w = Window.partitionBy("user_id").orderBy("ts")
-    prev = F.lag("ts").over(w)
-    starts = rows.withColumn("new_visit", (prev.isNull() | (F.col("ts") - prev > gap_ms)).cast("int"))
-    numbered = starts.withColumn(
-        "visit_no", F.sum("new_visit").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    return (numbered.groupBy("user_id", "visit_no")
+    linked = with_previous(rows, ["user_id"], "ts", ["ts"], ["ts"])
+    prev = F.col("prev.ts")
+    starts = linked.withColumn("new_visit", prev.isNull() | (F.col("ts") - prev > gap_ms))
+    numbered = running_count(starts, ["user_id"], "ts", ["ts"], "new_visit", "visit_no")
+    return (numbered.groupBy("user_id", F.col("visit_no").cast("int").alias("visit_no"))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("events"), F.count_if("is_play").alias("plays")))
 
@@ -333,13 +336,13 @@ def sessionize_by_inactivity(events: DataFrame, gap_ms: int = 1_800_000) -> Data
 def user_level_changes(events: DataFrame) -> DataFrame:
     """Each change of level between a user's consecutive events (ts, then
     level ascending). Repeated rows are removed first: they cannot change
-    the level, and this keeps the window input small."""
+    the level. The previous row comes from per-(user, day) windows."""
     rows = (events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
                          & F.col("level").isNotNull())
             .select("user_id", "ts", "level").distinct())
-    w = Window.partitionBy("user_id").orderBy("ts", "level")
-    prev = F.lag("level").over(w)
-    return (rows.select("user_id", "ts", prev.alias("from_level"), F.col("level").alias("to_level"))
+    linked = with_previous(rows, ["user_id"], "ts", ["ts", "level"], ["level"])
+    return (linked.select("user_id", "ts", F.col("prev.level").alias("from_level"),
+                          F.col("level").alias("to_level"))
             .where(F.col("from_level").isNotNull() & (F.col("from_level") != F.col("to_level"))))
 
 
