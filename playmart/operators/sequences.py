@@ -29,9 +29,11 @@ def with_previous(df: DataFrame, keys: list[str], ts: str, order: list[str],
     b = _bucketed(df, ts, bucket_ms)
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     row = F.struct(*[F.col(v).alias(v) for v in values])
-    local = b.withColumn("__prev_local", F.lag(row).over(within))
-    last = (b.groupBy(*keys, BUCKET)
-            .agg(F.max_by(row, F.struct(*order)).alias("__last")))
+    # One sorted window gives each row's predecessor in its bucket and marks
+    # the bucket's last row; the last rows form the small boundary table.
+    local = b.select("*", F.lag(row).over(within).alias("__prev_local"),
+                     F.lead(F.lit(1)).over(within).isNull().alias("__is_last"))
+    last = local.where("__is_last").select(*keys, BUCKET, row.alias("__last"))
     earlier = last.select(*keys, BUCKET, F.lag("__last").over(
         Window.partitionBy(*keys).orderBy(BUCKET)).alias("__prev_bucket"))
     joined = local.join(earlier, [*keys, BUCKET], "left")
