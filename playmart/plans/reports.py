@@ -52,31 +52,38 @@ def plays_by_hour(facts: DataFrame) -> DataFrame:
             .agg(_plays_count(), _listeners()))
 
 
+def _ranked_top(counted: DataFrame, key: str, k: int) -> tuple[DataFrame, list]:
+    """The k rows with most plays (key ascending on ties), numbered 1..k.
+    The top-k runs as per-task heaps merged once; its k rows are then held
+    as a small local table, so the fact pipeline is not run a second time
+    when names are looked up."""
+    top = counted.orderBy(F.desc("plays"), F.asc(key)).limit(k).collect()
+    spark = counted.sparkSession
+    rows = [(i + 1, *r) for i, r in enumerate(top)]
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counted.schema.fields)
+    return spark.createDataFrame(rows, f"rank int, {fields}"), [r[key] for r in top]
+
+
 def top_songs(facts: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     """The k most played song ids (plays desc, song_id asc) with the
     smallest non-null title and artist name the catalogue has for each."""
-    counted = facts.groupBy("song_id").agg(_plays_count())
-    top = counted.orderBy(F.desc("plays"), F.asc("song_id")).limit(k)
-    names = (songs.join(F.broadcast(top.select("song_id")), "song_id", "left_semi")
+    top, ids = _ranked_top(facts.groupBy("song_id").agg(_plays_count()), "song_id", k)
+    names = (songs.where(F.col("song_id").isin(ids))
              .groupBy("song_id").agg(F.min("title").alias("title"),
                                      F.min("artist_name").alias("artist_name")))
-    ranked = top.join(F.broadcast(names), "song_id", "left")
-    w = Window.orderBy(F.desc("plays"), F.asc("song_id"))
-    return ranked.select(F.row_number().over(w).alias("rank"), "song_id", "plays",
-                         "title", "artist_name")
+    return (top.join(F.broadcast(names), "song_id", "left")
+            .select("rank", "song_id", "plays", "title", "artist_name"))
 
 
 def top_artists(facts: DataFrame, songs: DataFrame, k: int = 20) -> DataFrame:
     """The k artists with most plays (artist_id asc on ties), with distinct
     listeners and the smallest non-null catalogue name."""
     counted = facts.groupBy("artist_id").agg(_plays_count(), _listeners())
-    top = counted.orderBy(F.desc("plays"), F.asc("artist_id")).limit(k)
-    names = (songs.join(F.broadcast(top.select("artist_id")), "artist_id", "left_semi")
+    top, ids = _ranked_top(counted, "artist_id", k)
+    names = (songs.where(F.col("artist_id").isin(ids))
              .groupBy("artist_id").agg(F.min("artist_name").alias("name")))
-    ranked = top.join(F.broadcast(names), "artist_id", "left")
-    w = Window.orderBy(F.desc("plays"), F.asc("artist_id"))
-    return ranked.select(F.row_number().over(w).alias("rank"), "artist_id", "name",
-                         "plays", "listeners")
+    return (top.join(F.broadcast(names), "artist_id", "left")
+            .select("rank", "artist_id", "name", "plays", "listeners"))
 
 
 def plays_by_level_month(facts: DataFrame) -> DataFrame:
