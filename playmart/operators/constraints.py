@@ -17,6 +17,16 @@ from playmart.functions.text import utf8_bytes
 from playmart.specs import TableSpec
 
 
+REQUIRED_MESSAGE = "NULL in a required column"
+WIDTH_MESSAGE = "value wider than"
+
+
+def is_constraint_violation(error: BaseException) -> bool:
+    """True when a failed Spark job was stopped by one of the guards below."""
+    text = str(error)
+    return REQUIRED_MESSAGE in text or WIDTH_MESSAGE in text
+
+
 def guarded(df: DataFrame, spec: TableSpec, enforce_widths: bool = True) -> DataFrame:
     """Select the spec's columns, failing at run time on a NULL in a required
     column or on a string wider than its declared width (UTF-8 bytes)."""
@@ -26,10 +36,10 @@ def guarded(df: DataFrame, spec: TableSpec, enforce_widths: bool = True) -> Data
         expr = col
         if enforce_widths and c.width is not None:
             expr = F.when(utf8_bytes(col) > c.width, F.raise_error(F.lit(
-                f"{spec.name}.{c.name}: value wider than {c.width} bytes"))).otherwise(expr)
+                f"{spec.name}.{c.name}: {WIDTH_MESSAGE} {c.width} bytes"))).otherwise(expr)
         if c.required:
             expr = F.when(col.isNull(), F.raise_error(F.lit(
-                f"{spec.name}.{c.name}: NULL in a required column"))).otherwise(expr)
+                f"{spec.name}.{c.name}: {REQUIRED_MESSAGE}"))).otherwise(expr)
         out.append(expr.cast(c.type).alias(c.name))
     return df.select(*out)
 

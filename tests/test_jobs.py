@@ -96,3 +96,12 @@ def test_fact_table_is_bucketed_on_start_time(spark):
     wh.append(star.songplays_from_dir(spark, folder), specs.SONGPLAYS)
     plan = wh.table("songplays").groupBy("start_time").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_append_with_bad_new_rows_returns_table_unchanged(spark):
+    # The odd tables hold a matched play without a user, which breaks a
+    # required column of the fact table.
+    folder = sf_dir("odd")
+    table = jobs.append_songplays_from_dir(spark, folder)
+    prior = read_table(spark, folder, "prior_plays")
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, prior.collect()))
