@@ -19,6 +19,20 @@ def read_log_files(spark: SparkSession, uri: str) -> DataFrame:
     so each stays small."""
     files = (spark.read.option("recursiveFileLookup", True)
              .text(uri, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value"))
+    return lines_of_files(files)
+
+
+def stream_log_files(spark: SparkSession, uri: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Log lines of files as they land under ``uri``, one batch per group of
+    new files; the stream's checkpoint records which files were read."""
+    files = (spark.readStream.option("recursiveFileLookup", True)
+             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .text(uri, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value"))
+    return lines_of_files(files)
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Split (path, value) whole-file rows into (path, line_no, body)."""
     # A final newline ends the last line rather than starting an empty one.
     text = F.regexp_replace("value", r"\n$", "")
     lines = files.select("path", F.posexplode(F.split(text, "\n")).alias("pos", "body"))

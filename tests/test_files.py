@@ -57,3 +57,23 @@ def test_jsonpaths_file(spark):
     assert files.read_jsonpaths(spark, os.path.join(root, "paths.json")) == paths
     table = files.jsonpaths_table(spark, paths)
     assert [(r.position, r.path) for r in table.orderBy("position").collect()] == [(1, paths[0]), (2, paths[1])]
+
+
+def test_log_file_stream_loads_every_line_once(spark):
+    from playmart.streaming import pipelines
+    folder = sf_dir("sf0.001")
+    table = read_table(spark, folder, "log_lines")
+    by_file = defaultdict(list)
+    for r in table.collect():
+        by_file[r.path].append((r.line_no, r.body))
+    root = tempfile.mkdtemp(prefix="stream-logs-")
+    names = sorted(by_file)
+    paths = event_log.jsonpaths(read_table(spark, folder, "log_paths"))
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    for chunk in (names[: len(names) // 2], names[len(names) // 2:]):
+        write_tree(os.path.join(root, "in"), {p: "\n".join(b for _, b in sorted(by_file[p])) + "\n"
+                                              for p in chunk})
+        pipelines.run_event_staging_from_files(spark, os.path.join(root, "in"), paths, out, ck)
+    got = Counter(map(tuple, spark.read.parquet(out).collect()))
+    want = Counter(map(tuple, event_log.load_event_staging(table, paths).collect()))
+    assert got == want
