@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import (
-    epoch_ms_to_timestamp,
     month_start_of_ms,
     utc_date_of_ms,
     weekday_sunday_zero,
