@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import shared_dir
+
 # Largest dimension, in rows, that is copied to every task for a join.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -26,9 +28,17 @@ def first_per_key(dim: DataFrame, key: str, others: list[str] | None = None) ->
     return reduced.select(key, *[F.col(f"best.v{i}").alias(c) for i, c in enumerate(others)])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared checkpoint folder, so a size
+    check and the join that follows do not both recompute it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the frame is proven to hold at most
-    ``limit`` rows; otherwise leave the join to a shuffle (and to adaptive
-    execution, which may still broadcast it once sizes are measured)."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    """The frame, computed once, hinted for broadcast only when it is proven
+    to hold at most ``limit`` rows; otherwise it joins by a shuffle (and
+    adaptive execution may still broadcast it once sizes are measured)."""
+    stored = materialize(df)
+    n = stored.limit(limit + 1).count()
+    return F.broadcast(stored) if n <= limit else stored

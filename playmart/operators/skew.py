@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from playmart.operators.dimensions import materialize
+
 # Keys holding at least this share of the big side are treated as hot.
 DEFAULT_HOT_SHARE = 0.01
 # The sketch returns at most about 1/support keys; refuse anything larger.
@@ -55,8 +57,10 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: list[str],
                    share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Inner equi-join that no hot key of ``big`` can skew: a broadcast hash
     join when ``small`` is proven to hold at most ``broadcast_rows`` rows,
-    otherwise a salted shuffle join. The result has big's columns then
-    small's; NULL keys never match."""
+    otherwise a salted shuffle join. ``small`` is computed once into the
+    shared checkpoint folder, so the size check does not repeat its work.
+    The result has big's columns then small's; NULL keys never match."""
+    small = materialize(small)
     if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
         big = big.where(all_not_null(big_keys))
         cond = [big[b] == small[s] for b, s in zip(big_keys, small_keys)]
