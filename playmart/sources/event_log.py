@@ -102,19 +102,52 @@ def parsed_lines(log_lines: DataFrame, paths: list[str],
     )
 
 
+def object_rows(log_lines: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per JSON object of every non-blank line, with its text."""
+    lines = log_lines.where(~blank(F.col("body")))
+    # explode_outer: see _exploded; lines always hold at least one piece.
+    pieces = lines.select(*keep, F.explode_outer(split_objects(F.col("body"))).alias("text"))
+    return pieces.where(F.col("text").isNotNull())
+
+
+def _strict_columns(paths: list[str], spec: specs.TableSpec, where: Column) -> list[Column]:
+    """Typed columns read from the parsed object ``v``, each failing the job
+    on a value that does not convert to its type."""
+    out = []
+    for c, p in zip(spec.columns, paths):
+        raw = value_text(F.col("v"), p)
+        if c.type in NUMERIC:
+            text = nullif_blank(raw)
+            value = F.when(text.isNotNull() & text.try_cast(c.type).isNull(), F.raise_error(
+                F.concat(F.lit(f"value of the wrong type for {c.name} in "), where))
+            ).otherwise(text.try_cast(c.type))
+        else:
+            value = raw
+        out.append(value.alias(c.name))
+    return out
+
+
 def load_event_staging(log_lines: DataFrame, paths: list[str],
                        spec: specs.TableSpec = specs.STAGING_EVENTS) -> DataFrame:
     """Typed staging rows, one per object; any malformed line, unconvertible
-    value or over-wide string makes the job fail with no output."""
-    lines = parsed_lines(log_lines, paths, spec)
-    checked = lines.select(
-        F.when(F.col("malformed"), F.raise_error(F.concat(
-            F.lit("malformed JSON in "), F.col("path"), F.lit(" line "), F.col("line_no").cast("string"))))
-        .when(F.col("bad_value"), F.raise_error(F.concat(
-            F.lit("value of the wrong type in "), F.col("path"), F.lit(" line "),
-            F.col("line_no").cast("string"))))
-        .otherwise(F.col("objs")).alias("objs"))
-    return guarded(_exploded(checked, [], spec), spec)
+    value or over-wide string makes the job fail with no output. Objects are
+    exploded first, so parsing, conversion and checks are plain projections
+    compiled by whole-stage code generation."""
+    return guarded(_strict_rows(log_lines, paths, spec, []), spec)
+
+
+def _strict_rows(log_lines: DataFrame, paths: list[str], spec: specs.TableSpec,
+                 keep: list[str]) -> DataFrame:
+    objs = object_rows(log_lines, ["path", "line_no", *[k for k in keep if k not in ("path", "line_no")]])
+    text = F.col("text")
+    where = F.concat(F.col("path"), F.lit(" line "), F.col("line_no").cast("string"))
+    tried = objs.select("*", F.try_parse_json(text).alias("v"))
+    v = F.col("v")
+    parsed = tried.select("*", F.when(
+        ~(text.startswith("{") & text.endswith("}")) | v.isNull(),
+        F.raise_error(F.concat(F.lit("malformed JSON in "), where))).otherwise(v).alias("checked"))
+    parsed = parsed.drop("v").withColumnRenamed("checked", "v")
+    return parsed.select(*keep, *_strict_columns(paths, spec, where))
 
 
 def quarantine_split(log_lines: DataFrame, paths: list[str],
@@ -150,14 +183,7 @@ def late_objects(log_lines: DataFrame, paths: list[str]) -> DataFrame:
 def load_event_staging_with_path(log_lines: DataFrame, paths: list[str],
                                  spec: specs.TableSpec = specs.STAGING_EVENTS) -> DataFrame:
     """Like ``load_event_staging`` but keeping each row's source path."""
-    lines = parsed_lines(log_lines, paths, spec)
-    checked = lines.select(
-        "path",
-        F.when(F.col("malformed") | F.col("bad_value"),
-               F.raise_error(F.concat(F.lit("cannot load "), F.col("path"), F.lit(" line "),
-                                      F.col("line_no").cast("string"))))
-        .otherwise(F.col("objs")).alias("objs"))
-    return _exploded(checked, ["path"], spec)
+    return _strict_rows(log_lines, paths, spec, ["path"])
 
 
 def file_summary(log_lines: DataFrame, paths: list[str],

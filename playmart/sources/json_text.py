@@ -26,13 +26,24 @@ OBJECT_BOUNDARY = r'\G((?:[^"}]++|"(?:[^"\\]++|\\.)*+"|\}(?!\s*\{))*+\})'
 SEPARATOR = "\u0000"
 
 
+# Characters JSON treats as white space between values.
+JSON_SPACE = " \t\r\n"
+
+
 def split_objects(text: Column) -> Column:
     """array<string> of the top-level objects' own text, outer white space
-    removed, in order. White-space-only text gives an empty array."""
+    removed, in order. White-space-only text gives an empty array.
+
+    Only text where a closing brace is followed by an opening one can hold
+    several objects; any other text is one piece, trimmed, which skips the
+    string-aware walk for nearly every line.
+    """
+    single = F.array(F.btrim(text, F.lit(JSON_SPACE)))
     marked = F.regexp_replace(text, F.lit(OBJECT_BOUNDARY), F.lit("$1" + SEPARATOR))
     pieces = F.split(marked, SEPARATOR)
-    trimmed = F.transform(pieces, lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
-    return F.filter(trimmed, lambda p: p != "")
+    several = F.transform(pieces, lambda p: F.btrim(p, F.lit(JSON_SPACE)))
+    chosen = F.when(text.rlike(r"\}\s*\{"), several).otherwise(single)
+    return F.filter(chosen, lambda p: p != "")
 
 
 def is_object_text(piece: Column) -> Column:
