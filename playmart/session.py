@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once the frames that wrote them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen events, running aggregates) can outgrow memory;
     # RocksDB keeps it on local disk and checkpoints it with the query.
     "spark.sql.streaming.stateStore.providerClass":

@@ -22,6 +22,7 @@ from playmart import specs
 from playmart.functions.text import nullif_blank, utf8_bytes
 from playmart.functions.time import utc_date_of_ms
 from playmart.operators.constraints import guarded
+from playmart.operators.partitioning import spread_for_cpu
 from playmart.sources.json_text import split_objects, value_text
 
 NUMERIC = {"int", "bigint", "double", "smallint"}
@@ -92,7 +93,7 @@ def blank(body: Column) -> Column:
 def parsed_lines(log_lines: DataFrame, paths: list[str],
                  spec: specs.TableSpec = specs.STAGING_EVENTS) -> DataFrame:
     """Non-blank lines with their parsed objects and line-level faults."""
-    lines = log_lines.where(~blank(F.col("body")))
+    lines = spread_for_cpu(log_lines.where(~blank(F.col("body"))))
     parsed = _parse_stages(lines, paths, spec, ["path", "line_no", "body"])
     return parsed.select(
         "*",
@@ -104,7 +105,7 @@ def parsed_lines(log_lines: DataFrame, paths: list[str],
 
 def object_rows(log_lines: DataFrame, keep: list[str]) -> DataFrame:
     """One row per JSON object of every non-blank line, with its text."""
-    lines = log_lines.where(~blank(F.col("body")))
+    lines = spread_for_cpu(log_lines.where(~blank(F.col("body"))))
     # explode_outer: see _exploded; lines always hold at least one piece.
     pieces = lines.select(*keep, F.explode_outer(split_objects(F.col("body"))).alias("text"))
     return pieces.where(F.col("text").isNotNull())
@@ -193,7 +194,7 @@ def file_summary(log_lines: DataFrame, paths: list[str],
     summarised in place (a blank line has no objects) and then aggregated
     per file; no object is exploded."""
     user_col = spec.columns[-1].name
-    marked = log_lines.select("path", "body", blank(F.col("body")).alias("is_blank"))
+    marked = spread_for_cpu(log_lines).select("path", "body", blank(F.col("body")).alias("is_blank"))
     per_line = _parse_stages(marked, paths, spec, ["path", "is_blank"])
     ts = F.transform("objs", lambda o: nullif_blank(o["ts"]).try_cast("bigint"))
     lines = per_line.select(

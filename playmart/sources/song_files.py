@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart import specs
 from playmart.functions.text import nullif_blank, truncate_utf8
+from playmart.operators.partitioning import spread_for_cpu
 from playmart.sources.json_text import key_path, split_objects, value_text
 
 DEFAULT_PREFIX = "song_data/A/A"
@@ -63,7 +64,7 @@ def _converted(obj: Column, spec: specs.TableSpec) -> list[Column]:
 def load_song_staging(song_files: DataFrame, prefix: str = DEFAULT_PREFIX,
                       spec: specs.TableSpec = specs.STAGING_SONGS) -> DataFrame:
     """Typed staging song rows from every file under ``prefix``."""
-    objects = explode_objects(under_prefix(song_files, prefix))
+    objects = explode_objects(spread_for_cpu(under_prefix(song_files, prefix)))
     obj = F.col("object")
     parsed = objects.select(
         F.when(~(obj.startswith("{") & obj.endswith("}")),
