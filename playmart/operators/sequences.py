@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 BUCKET = "__bucket"
 
 

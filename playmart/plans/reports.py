@@ -17,9 +17,10 @@ from playmart.functions.time import (
     weekday_sunday_zero,
 )
 from playmart.operators.dimensions import first_per_key
-from playmart.operators.sequences import running_count, with_previous
+from playmart.operators.sequences import HOUR_MS, running_count, with_previous
 from playmart.operators.skew import salted_join
 from playmart.plans import star
+from playmart.plans.quality import dedupe_events
 from playmart.session import read_table
 
 
@@ -339,6 +340,87 @@ def sessionize_by_inactivity(events: DataFrame, gap_ms: int = 1_800_000) -> Data
                  F.count(F.lit(1)).alias("events"), F.count_if("is_play").alias("plays")))
 
 
+def skipped_plays(events: DataFrame) -> DataFrame:
+    """Per song, as the client named it (song, artist): plays; timed_plays,
+    the plays with a reported length that another event of the same session
+    followed; skips, the timed plays whose next event came before the length
+    had passed; and skip_rate = skips / timed_plays (NULL without timed plays).
+
+    Copies and same-second resends are removed first, since a resend would
+    look like a skip; rows equal in every column used are one event. A
+    session is (user_id, session_id), ordered by ts, item_in_session, page,
+    song, artist and length (NULLs first). Each event is linked to its
+    predecessor by per-(session, hour) windows, so a long, busy session is
+    spread over many tasks, and one aggregation counts plays and skips.
+    """
+    cols = ["user_id", "session_id", "ts", "item_in_session", "page", "song", "artist", "length"]
+    rows = (dedupe_events(events)
+            .where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
+                   & F.col("ts").isNotNull())
+            .select(*cols).distinct())
+    linked = with_previous(rows, ["user_id", "session_id"], "ts", cols[2:],
+                           ["ts", "page", "song", "artist", "length"], bucket_ms=HOUR_MS)
+    prev = F.col("prev")
+    named_play = (F.col("page") == "NextSong") & F.col("song").isNotNull() & F.col("artist").isNotNull()
+    timed_prev = ((prev["page"] == "NextSong") & prev["song"].isNotNull()
+                  & prev["artist"].isNotNull() & prev["length"].isNotNull())
+    # Each event yields up to two counts: itself as a play, and the play
+    # before it as timed (and maybe skipped).
+    as_play = F.when(named_play, F.struct(F.col("song").alias("song"), F.col("artist").alias("artist"),
+                                          F.lit(1).alias("play"), F.lit(0).alias("timed"),
+                                          F.lit(0).alias("skip")))
+    gap = F.col("ts") - prev["ts"]
+    as_timed = F.when(timed_prev, F.struct(prev["song"].alias("song"), prev["artist"].alias("artist"),
+                                           F.lit(0).alias("play"), F.lit(1).alias("timed"),
+                                           (gap < prev["length"] * 1000).cast("int").alias("skip")))
+    counts = (linked.select(F.explode(F.filter(F.array(as_play, as_timed), lambda x: x.isNotNull()))
+                            .alias("c"))
+              .select("c.*"))
+    per_song = counts.groupBy("song", "artist").agg(
+        F.sum("play").cast("bigint").alias("plays"),
+        F.sum("timed").cast("bigint").alias("timed_plays"),
+        F.sum("skip").cast("bigint").alias("skips"))
+    return per_song.withColumn(
+        "skip_rate", F.when(F.col("timed_plays") > 0, F.col("skips") / F.col("timed_plays")))
+
+
+def session_paths(events: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequent paths of three consecutive pages within a
+    session (occurrences desc, then pages ascending), with the number of
+    sessions holding each path, numbered 1..k.
+
+    Copies and same-second resends are removed first. Events with a
+    non-null session_id, ts and page count; a session is (session_id,
+    user_id), a NULL user_id being a session of its own. Rows equal in
+    session, ts, item_in_session and page are one event. Each event gets
+    its two predecessors from two linked passes of per-(session, hour)
+    windows; only the per-path counts reach the top-k, which runs as
+    per-task heaps merged once.
+    """
+    rows = (dedupe_events(events)
+            .where(F.col("session_id").isNotNull() & F.col("ts").isNotNull()
+                   & F.col("page").isNotNull())
+            .select("session_id", F.col("user_id").isNull().alias("anonymous"),
+                    F.coalesce(F.col("user_id"), F.lit(0)).alias("uid"),
+                    "ts", "item_in_session", "page")
+            .distinct())
+    keys = ["session_id", "anonymous", "uid"]
+    order = ["ts", "item_in_session", "page"]
+    one = with_previous(rows, keys, "ts", order, ["page"], bucket_ms=HOUR_MS)
+    one = one.select(*rows.columns, F.col("prev.page").alias("page_before"))
+    two = with_previous(one, keys, "ts", order, ["page_before"], bucket_ms=HOUR_MS)
+    paths = (two.where(F.col("prev.page_before").isNotNull())
+             .select(F.col("prev.page_before").alias("page_1"), F.col("page_before").alias("page_2"),
+                     F.col("page").alias("page_3"), F.struct(*keys).alias("session")))
+    counted = paths.groupBy("page_1", "page_2", "page_3").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.countDistinct("session").alias("sessions"))
+    ranking = [F.desc("occurrences"), F.asc("page_1"), F.asc("page_2"), F.asc("page_3")]
+    # At most k rows reach this window.
+    top = counted.orderBy(*ranking).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("rank"),
+                      "page_1", "page_2", "page_3", "occurrences", "sessions")
+
+
 def user_level_changes(events: DataFrame) -> DataFrame:
     """Each change of level between a user's consecutive events (ts, then
     level ascending). Repeated rows are removed first: they cannot change
@@ -519,3 +601,11 @@ def unmatched_plays_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_match_rate_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_match_rate(_events(spark, data_dir), _songs(spark, data_dir))
+
+
+def skipped_plays_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return skipped_plays(_events(spark, data_dir))
+
+
+def session_paths_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_paths(_events(spark, data_dir))

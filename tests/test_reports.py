@@ -40,6 +40,8 @@ CASES = {
     "latest_user_profile": reports.latest_user_profile_from_dir,
     "unmatched_plays": reports.unmatched_plays_from_dir,
     "catalogue_match_rate": reports.catalogue_match_rate_from_dir,
+    "skipped_plays": reports.skipped_plays_from_dir,
+    "session_paths": reports.session_paths_from_dir,
 }
 
 
