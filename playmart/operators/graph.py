@@ -37,11 +37,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src") \
-            .select(F.col("dst").alias("id"), "label")
-        new = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
+            .select(F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType)
+                    .alias("old"))
+        # The vertex's own row carries its current label as ``old``, so one
+        # aggregation gives the new label and whether it changed.
+        own = labels.select("id", "label", F.col("label").alias("old"))
+        new = (own.unionByName(offered).groupBy("id")
+               .agg(F.min("label").alias("label"), F.min("old").alias("old")))
         new = _cut(new, round_no)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels.unpersist()
         labels = new
         if changed == 0:
@@ -77,14 +81,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     for round_no in range(1, max_rounds + 1):
         passed = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
-        new = (flagged.join(passed, "id", "left")
-               .select("id", "dangling", (F.lit(base + damping * dangling_mass / n)
-                                          + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+        new = (ranks.join(passed, "id", "left")
+               .select("id", "dangling", F.col("rank").alias("old"),
+                       (F.lit(base + damping * dangling_mass / n)
+                        + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
         new = _cut(new, round_no)
-        # One pass gives both the change and the next round's dangling mass.
-        stats = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"))
+        # One pass over the new ranks (each row carries its old rank) gives
+        # both the change and the next round's dangling mass.
+        stats = (new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"))
                  .first())
         ranks.unpersist()
         ranks = new
