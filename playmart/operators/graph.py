@@ -5,14 +5,22 @@ Vertices and edges are DataFrames, each round is a join and a hash
 aggregation, and the current labels or ranks are checkpointed to the shared
 folder every few rounds so the plan and lineage stay short. The driver only
 sees one number per round (the change), never the graph.
+
+The edges, usually far larger than the vertices, are written once as a
+table bucketed on their source below the shared folder. A bucketed read
+keeps its hash partitioning (a checkpoint does not, under adaptive
+execution), so each round's join on the source moves only vertex values,
+never the edges.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import shared_dir
+from playmart.session import fresh_dir, shared_dir
 
 CHECKPOINT_EVERY = 5
 
@@ -23,6 +31,27 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df.cache()
 
 
+class _BucketedCopy:
+    """A table of ``df`` bucketed on ``key`` in a new folder below the shared
+    folder; ``drop`` removes the table and the folder it wrote."""
+
+    def __init__(self, df: DataFrame, key: str, label: str):
+        spark = df.sparkSession
+        self.spark = spark
+        self.path = fresh_dir(spark, label)
+        self.name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (df.write.bucketBy(buckets, key).sortBy(key).format("parquet")
+         .option("path", self.path).saveAsTable(self.name))
+        self.df = spark.table(self.name)
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.name}`")
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(id, component): the smallest id reachable from each vertex.
 
@@ -31,9 +60,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     among itself and its neighbours; it stops when no label changes.
     """
     shared_dir(vertices.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().cache())
+    stored = _BucketedCopy(
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct(), "src", "components-edges")
+    both = stored.df
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src") \
@@ -50,28 +81,38 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = new
         if changed == 0:
             break
-    both.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+    # The result must not depend on the edge table once it is removed.
+    result = labels.select("id", F.col("label").alias("component")).checkpoint(eager=True)
+    stored.drop()
+    return result
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-13, max_rounds: int = 400) -> DataFrame:
+             relative_accuracy: float = 1e-6, max_rounds: int = 1000) -> DataFrame:
     """(id, rank) by weighted PageRank; ranks sum to 1.
 
     ``edges`` has ``src``, ``dst`` and ``weight``; a vertex passes its rank
     to its successors in proportion to edge weight, and vertices without
-    out-edges spread theirs evenly over all vertices. Iterates until the
-    total absolute change falls below ``tolerance``.
+    out-edges spread theirs evenly over all vertices.
+
+    Each round shrinks the L1 error by ``damping``, so after a round that
+    changed the ranks by delta in total the error left is at most
+    damping * delta / (1 - damping); every rank is at least
+    (1 - damping) / n. Iterating until delta falls below
+    relative_accuracy * (1 - damping)^2 / (damping * n) therefore makes
+    every rank accurate to ``relative_accuracy``, for any graph size.
     """
     shared_dir(vertices.sparkSession)
     nodes = vertices.select("id").distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
+    tolerance = relative_accuracy * (1.0 - damping) ** 2 / (damping * n)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    share = (edges.join(out_weight, "src")
-             .select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
-             .checkpoint(eager=True))
+    stored = _BucketedCopy(edges.join(out_weight, "src")
+                           .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")),
+                           "src", "pagerank-edges")
+    share = stored.df
     sources = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     flagged = nodes.join(sources, "id", "left").select(
         "id", F.col("has_out").isNull().alias("dangling")).checkpoint(eager=True)
@@ -96,4 +137,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         dangling_mass = stats["dangling_mass"] or 0.0
         if (stats["delta"] or 0.0) < tolerance:
             break
-    return ranks.select("id", "rank")
+    # The result must not depend on the edge table once it is removed.
+    result = ranks.select("id", "rank").checkpoint(eager=True)
+    stored.drop()
+    return result
