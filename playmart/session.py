@@ -26,6 +26,14 @@ JOB_CONF = {
 }
 
 
+# Bytes one shuffle partition should hold: big enough to keep per-task costs
+# small, small enough to sort and aggregate in executor memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Beyond this many reducers the map-output bookkeeping (mappers x reducers)
+# costs more than larger partitions do.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
 def build_session(app_name: str = "playmart", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the job defaults applied."""
@@ -66,3 +74,29 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder, for one job run."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Bytes stored under the given files or folders (a listing; no data is
+    read)."""
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = sc._jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    return total
+
+
+def size_shuffle_partitions(spark: SparkSession, nbytes: int,
+                            target: int = TARGET_PARTITION_BYTES) -> int:
+    """Raise ``spark.sql.shuffle.partitions`` so that a shuffle of ``nbytes``
+    (about the input's stored size: JSON text shrinks when parsed, Parquet
+    grows when decoded) gives partitions of about ``target`` bytes. A larger
+    setting is kept, the count is capped at MAX_SHUFFLE_PARTITIONS, and
+    adaptive execution still merges partitions that come out small."""
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(MAX_SHUFFLE_PARTITIONS, -(-nbytes // target))
+    chosen = max(current, needed)
+    spark.conf.set("spark.sql.shuffle.partitions", str(chosen))
+    return chosen

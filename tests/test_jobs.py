@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart import jobs, specs
 from playmart.plans import star
-from playmart.session import read_table
+from playmart.session import MAX_SHUFFLE_PARTITIONS, input_bytes, read_table, size_shuffle_partitions
 from playmart.warehouse import Warehouse
 from tests.conftest import sf_dir
 
@@ -105,3 +105,21 @@ def test_append_with_bad_new_rows_returns_table_unchanged(spark):
     table = jobs.append_songplays_from_dir(spark, folder)
     prior = read_table(spark, folder, "prior_plays")
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, prior.collect()))
+
+
+def test_shuffle_partitions_follow_input_size(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "part.json").write_bytes(b"x" * 3000)
+    (tmp_path / "b.json").write_bytes(b"y" * 1000)
+    assert input_bytes(spark, [str(tmp_path / "a"), str(tmp_path / "b.json")]) == 4000
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        # 4000 bytes at 1000 per partition need 4: the larger setting stays.
+        assert size_shuffle_partitions(spark, 4000, target=1000) == 8
+        # 20,001 bytes need 21 partitions.
+        assert size_shuffle_partitions(spark, 20_001, target=1000) == 21
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
+        assert size_shuffle_partitions(spark, 10**18, target=1) == MAX_SHUFFLE_PARTITIONS
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
