@@ -53,21 +53,39 @@ def _hot_frame(spark: SparkSession, df: DataFrame, keys: list[str],
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: list[str],
-                   small_keys: list[str], broadcast_rows: int = BROADCAST_ROWS,
-                   share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+                   small_keys: list[str], broadcast_rows: int | None = None,
+                   share: float = DEFAULT_HOT_SHARE,
+                   small_source: DataFrame | None = None) -> DataFrame:
     """Inner equi-join that no hot key of ``big`` can skew: a broadcast hash
     join when ``small`` is proven to hold at most ``broadcast_rows`` rows,
-    otherwise a salted shuffle join. ``small`` is computed once into the
-    shared checkpoint folder, so the size check does not repeat its work.
-    The result has big's columns then small's; NULL keys never match."""
+    otherwise a salted shuffle join. The result has big's columns then
+    small's; NULL keys never match.
+
+    ``small_source`` may name the input ``small`` is derived from by
+    filters, projections and ``distinct`` (which never add rows): when a
+    limited count of that input, a scan without columns, proves it small,
+    ``small`` is broadcast without being computed first. Otherwise ``small``
+    is computed once into the shared checkpoint folder and counted, so the
+    size check does not repeat its work. ``broadcast_rows`` defaults to
+    BROADCAST_ROWS as set when called."""
+    if broadcast_rows is None:
+        broadcast_rows = BROADCAST_ROWS
+    if small_source is not None and \
+            small_source.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return _broadcast_join(big, small, big_keys, small_keys)
     small = materialize(small)
     if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        big = big.where(all_not_null(big_keys))
-        cond = [big[b] == small[s] for b, s in zip(big_keys, small_keys)]
-        return big.join(F.broadcast(small), cond, "inner")
+        return _broadcast_join(big, small, big_keys, small_keys)
     return salted_join(big, small, big_keys, small_keys, share=share)
 
 
+def _broadcast_join(big: DataFrame, small: DataFrame, big_keys: list[str],
+                    small_keys: list[str]) -> DataFrame:
+    big = big.where(all_not_null(big_keys))
+    cond = [big[b] == small[s] for b, s in zip(big_keys, small_keys)]
+    return big.join(F.broadcast(small), cond, "inner")
+
+
 def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str],
                 small_keys: list[str], salts: int | None = None,
                 share: float = DEFAULT_HOT_SHARE) -> DataFrame:

@@ -82,7 +82,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     Plays join the catalogue on exact title and artist name; a NULL never
     matches and several catalogue rows fan a play out. Milliseconds are
     dropped before the distinct, so resends within one second collapse.
-    A catalogue of proven small size is broadcast; a larger one is joined
+    A catalogue of proven small size (its input's row count, found by a
+    scan without columns, bounds it) is broadcast; a larger one is joined
     with hot songs salted over many tasks (``skew_safe_join``).
     """
     plays = song_plays(events).select(
@@ -90,7 +91,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         "user_id", "level", "session_id", "location", "user_agent", "song", "artist",
     )
     catalogue = songs.select("title", "artist_name", "song_id", "artist_id").distinct()
-    matched = skew_safe_join(plays, catalogue, ["song", "artist"], ["title", "artist_name"])
+    matched = skew_safe_join(plays, catalogue, ["song", "artist"], ["title", "artist_name"],
+                             small_source=songs)
     return matched.select(*FACT_COLUMNS).distinct()
 
 
