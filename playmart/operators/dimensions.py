@@ -35,10 +35,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The frame, computed once, hinted for broadcast only when it is proven
-    to hold at most ``limit`` rows; otherwise it joins by a shuffle (and
-    adaptive execution may still broadcast it once sizes are measured)."""
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                       source: DataFrame | None = None) -> DataFrame:
+    """The frame hinted for broadcast only when it is proven to hold at most
+    ``limit`` rows; otherwise it joins by a shuffle (and adaptive execution
+    may still broadcast it once sizes are measured).
+
+    ``source`` may name the input ``df`` is derived from by filters,
+    projections, ``distinct`` and grouping (which never add rows); when a
+    limited count of it (a scan without columns) proves it small, ``df`` is
+    broadcast as it is. Otherwise ``df`` is computed once into the shared
+    checkpoint folder and counted."""
+    if source is not None and source.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
     stored = materialize(df)
     n = stored.limit(limit + 1).count()
     return F.broadcast(stored) if n <= limit else stored

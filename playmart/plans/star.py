@@ -157,7 +157,8 @@ def time_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_join(songplays: DataFrame, users: DataFrame, songs: DataFrame,
-              artists: DataFrame, time: DataFrame | None = None) -> DataFrame:
+              artists: DataFrame, time: DataFrame | None = None,
+              catalogue: DataFrame | None = None) -> DataFrame:
     """Each fact with its dimension rows, one output row per fact.
 
     Every dimension is first reduced to one row per key (the row sorting
@@ -166,6 +167,8 @@ def star_join(songplays: DataFrame, users: DataFrame, songs: DataFrame,
     broadcast when their size is proven small. A time row is a pure function
     of its start_time, so without a stored ``time`` table its columns are
     computed in place rather than joined, which saves a fact-sized shuffle.
+    ``catalogue``, the staging songs the song and artist tables come from,
+    bounds their size without computing them first.
     """
     u = first_per_key(users, "user_id").select(
         "user_id", F.col("first_name").alias("user_first_name"),
@@ -177,8 +180,8 @@ def star_join(songplays: DataFrame, users: DataFrame, songs: DataFrame,
         "artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
     out = (songplays
            .join(broadcast_if_small(u), "user_id", "left")
-           .join(broadcast_if_small(s), "song_id", "left")
-           .join(broadcast_if_small(a), "artist_id", "left"))
+           .join(broadcast_if_small(s, source=catalogue), "song_id", "left")
+           .join(broadcast_if_small(a, source=catalogue), "artist_id", "left"))
     if time is None:
         out = out.select("*", iso_week("start_time").cast("smallint").alias("time_week"),
                          weekday_sunday_zero("start_time").cast("smallint").alias("time_weekday"))
@@ -194,4 +197,4 @@ def star_join(songplays: DataFrame, users: DataFrame, songs: DataFrame,
 def star_join_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = _events(spark, data_dir), _songs(spark, data_dir)
     return star_join(build_songplays(events, songs), user_rows(events), song_rows(songs),
-                     artist_rows(songs))
+                     artist_rows(songs), catalogue=songs)
