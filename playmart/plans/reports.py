@@ -16,7 +16,7 @@ from playmart.functions.time import (
     utc_date_of_ms,
     weekday_sunday_zero,
 )
-from playmart.operators.dimensions import first_per_key
+from playmart.operators.dimensions import first_per_key, materialize
 from playmart.operators.sequences import HOUR_MS, running_count, with_previous
 from playmart.operators.skew import salted_join
 from playmart.plans import star
@@ -184,11 +184,13 @@ def co_played_artists(facts: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Unordered artist pairs played in at least ``min_sessions`` common
     sessions. Artists seen in fewer sessions cannot reach the threshold and
     are dropped before pairing; the session self-join spreads sessions with
-    very many artists over several tasks."""
+    very many artists over several tasks. The pruned (session, artist) rows
+    are computed once into the shared folder, since both the search for
+    heavy sessions and the self-join read them."""
     sa = session_artists(facts)
     busy = (sa.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_sessions).select("artist_id"))
-    sa = sa.join(busy, "artist_id", "left_semi")
+    sa = materialize(sa.join(busy, "artist_id", "left_semi"))
     left = sa.select("user_id", "session_id", F.col("artist_id").alias("artist_a"))
     right = sa.select(F.col("user_id").alias("r_user"), F.col("session_id").alias("r_session"),
                       F.col("artist_id").alias("artist_b"))
