@@ -200,6 +200,23 @@ def co_played_artists(facts: DataFrame, min_sessions: int = 3) -> DataFrame:
             .where(F.col("sessions") >= min_sessions))
 
 
+def song_weekly_trend(facts: DataFrame) -> DataFrame:
+    """Plays per song and week (weeks start on Monday), beside the plays of
+    the calendar week before (0 when it had none) and the change. The week
+    before comes from joining the weekly counts to themselves shifted by
+    seven days, so no window runs over a song's whole history and a hot
+    song costs one partial row per task."""
+    weekly = (facts.where(F.col("song_id").isNotNull() & F.col("start_time").isNotNull())
+              .groupBy("song_id", F.trunc(F.to_date("start_time"), "week").alias("week_start"))
+              .agg(_plays_count()))
+    before = weekly.select("song_id", F.date_add("week_start", 7).alias("week_start"),
+                           F.col("plays").alias("before"))
+    prev = F.coalesce(F.col("before"), F.lit(0)).cast("bigint")
+    return (weekly.join(before, ["song_id", "week_start"], "left")
+            .select("song_id", "week_start", "plays", prev.alias("prev_week_plays"),
+                    (F.col("plays") - prev).alias("change")))
+
+
 # --------------------------------------------------------------- event reports
 
 def daily_active_users(events: DataFrame) -> DataFrame:
@@ -423,6 +440,25 @@ def session_paths(events: DataFrame, k: int = 20) -> DataFrame:
                       "page_1", "page_2", "page_3", "occurrences", "sessions")
 
 
+def listening_streaks(events: DataFrame) -> DataFrame:
+    """Each user's runs of consecutive UTC days with at least one play (page
+    exactly 'NextSong'): first and last day, days in the run and plays
+    (repeats count). Plays are counted per (user, day) first, so the window
+    that numbers a user's days sees at most one row per calendar day however
+    heavy the user; a day's number minus its place in that order is constant
+    along a run and names it."""
+    plays = events.where((F.col("page") == "NextSong") & F.col("user_id").isNotNull()
+                         & F.col("ts").isNotNull())
+    daily = plays.groupBy("user_id", utc_date_of_ms("ts").alias("day")).agg(_plays_count())
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    runs = daily.withColumn("run", F.unix_date("day") - place)
+    return (runs.groupBy("user_id", "run")
+            .agg(F.min("day").alias("streak_start"), F.max("day").alias("streak_end"),
+                 F.count(F.lit(1)).cast("int").alias("days"),
+                 F.sum("plays").cast("bigint").alias("plays"))
+            .drop("run"))
+
+
 def user_level_changes(events: DataFrame) -> DataFrame:
     """Each change of level between a user's consecutive events (ts, then
     level ascending). Repeated rows are removed first: they cannot change
@@ -611,3 +647,11 @@ def skipped_plays_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_paths_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_paths(_events(spark, data_dir))
+
+
+def song_weekly_trend_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return song_weekly_trend(_facts(spark, data_dir))
+
+
+def listening_streaks_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_streaks(_events(spark, data_dir))

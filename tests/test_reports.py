@@ -42,6 +42,8 @@ CASES = {
     "catalogue_match_rate": reports.catalogue_match_rate_from_dir,
     "skipped_plays": reports.skipped_plays_from_dir,
     "session_paths": reports.session_paths_from_dir,
+    "listening_streaks": reports.listening_streaks_from_dir,
+    "song_weekly_trend": reports.song_weekly_trend_from_dir,
 }
 
 
