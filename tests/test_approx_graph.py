@@ -136,3 +136,34 @@ def test_pagerank_matches_power_iteration(spark):
     assert len(got) == n
     for v, i in index.items():
         assert got[v] == pytest.approx(rank[i], rel=1e-6)
+
+
+def test_graph_jobs_remove_their_edge_tables(spark):
+    from playmart.operators import graph
+
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("d", "d", 1.0)],
+                                  "src string, dst string, weight double")
+    vertices = edges.selectExpr("src AS id").union(edges.selectExpr("dst AS id"))
+    made = []
+    real = graph._BucketedCopy
+
+    class Recording(real):
+        def __init__(self, *args, **kwargs):
+            super().__init__(*args, **kwargs)
+            made.append((self.name, self.path))
+
+    graph._BucketedCopy = Recording
+    try:
+        comps = {r.id: r.component for r in graph.connected_components(vertices, edges).collect()}
+        ranks = {r.id: r.rank for r in graph.pagerank(vertices, edges).collect()}
+    finally:
+        graph._BucketedCopy = real
+    assert comps == {"a": "a", "b": "a", "c": "a", "d": "d"}
+    assert sum(ranks.values()) == pytest.approx(1.0)
+    assert len(made) == 2
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name, path in made:
+        assert not spark.catalog.tableExists(name)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        assert not p.getFileSystem(conf).exists(p)
