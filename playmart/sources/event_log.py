@@ -151,22 +151,33 @@ def _strict_rows(log_lines: DataFrame, paths: list[str], spec: specs.TableSpec,
     return parsed.select(*keep, *_strict_columns(paths, spec, where))
 
 
-def quarantine_split(log_lines: DataFrame, paths: list[str],
-                     spec: specs.TableSpec = specs.STAGING_EVENTS) -> tuple[DataFrame, DataFrame]:
-    """(good rows, quarantined lines). A line is 'malformed' when it is not
-    one or more JSON objects, else 'bad_value' when a value does not convert,
-    else 'too_wide' when a string exceeds its width. Good lines load exactly
-    as the strict loader loads them."""
+def flag_lines(log_lines: DataFrame, paths: list[str],
+               spec: specs.TableSpec = specs.STAGING_EVENTS) -> DataFrame:
+    """Parsed lines with ``reason``: 'malformed' when a line is not one or
+    more JSON objects, else 'bad_value' when a value does not convert, else
+    'too_wide' when a string exceeds its width; NULL for a good line."""
     lines = parsed_lines(log_lines, paths, spec)
     reason = (F.when(F.col("malformed"), F.lit("malformed"))
               .when(F.col("bad_value"), F.lit("bad_value"))
               .when(F.col("too_wide"), F.lit("too_wide")))
-    flagged = lines.withColumn("reason", reason)
+    return lines.withColumn("reason", reason)
+
+
+def split_flagged(flagged: DataFrame,
+                  spec: specs.TableSpec = specs.STAGING_EVENTS) -> tuple[DataFrame, DataFrame]:
+    """(good rows, quarantined lines) of lines from ``flag_lines``. Good
+    lines load exactly as the strict loader loads them."""
     good = _exploded(flagged.where(F.col("reason").isNull()), [], spec)
     bad = flagged.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "body")
     return good, bad
 
 
+def quarantine_split(log_lines: DataFrame, paths: list[str],
+                     spec: specs.TableSpec = specs.STAGING_EVENTS) -> tuple[DataFrame, DataFrame]:
+    """(good rows, quarantined lines with a reason); see ``flag_lines``."""
+    return split_flagged(flag_lines(log_lines, paths, spec), spec)
+
+
 def late_objects(log_lines: DataFrame, paths: list[str]) -> DataFrame:
     """Objects filed under a date later than their own UTC day: per
     (file_date, event_date), the objects and the largest lag in ms."""

@@ -123,3 +123,28 @@ def test_shuffle_partitions_follow_input_size(spark, tmp_path):
         assert size_shuffle_partitions(spark, 10**18, target=1) == MAX_SHUFFLE_PARTITIONS
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_quarantine_job_stores_good_and_bad_lines(spark):
+    from collections import Counter
+
+    from playmart.sources import event_log
+
+    wh = Warehouse.fresh(spark, "quarantine_test")
+    lines, mapping, _ = jobs._raw_inputs(spark, sf_dir("sf0.01"))
+    # Made-up faulty lines, added to the real ones: a bad value, a string
+    # over its width and text that is not JSON.
+    faulty = spark.createDataFrame(
+        [("log_data/2020/01/2020-01-02-events-x.json", 1, '{"userId": "abc"}'),
+         ("log_data/2020/01/2020-01-02-events-x.json", 2, '{"level": "premium"}'),
+         ("log_data/2020/01/2020-01-02-events-x.json", 3, "{oops")],
+        "path string, line_no int, body string")
+    lines = lines.unionByName(faulty)
+    stored_bad = jobs.load_events_with_quarantine(wh, lines, mapping)
+    good, bad = event_log.quarantine_split(lines, event_log.jsonpaths(mapping))
+    want_bad = Counter(tuple(r) for r in bad.collect())
+    assert Counter(tuple(r) for r in stored_bad.collect()) == want_bad
+    assert sorted((r[1], r[2]) for r in want_bad) == [(1, "bad_value"), (2, "too_wide"),
+                                                      (3, "malformed")]
+    stored_good = wh.table("staging_events").select(*good.columns)
+    assert Counter(tuple(r) for r in stored_good.collect()) == Counter(tuple(r) for r in good.collect())
