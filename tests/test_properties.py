@@ -20,7 +20,10 @@ def rows(df):
 
 @pytest.mark.parametrize("build", [star.songplays_from_dir, star.time_from_dir,
                                    reports.daily_active_users_from_dir,
-                                   reports.sessionize_by_inactivity_from_dir])
+                                   reports.sessionize_by_inactivity_from_dir,
+                                   reports.skipped_plays_from_dir,
+                                   reports.session_paths_from_dir,
+                                   reports.listening_streaks_from_dir])
 def test_zone_and_partitions_do_not_change_results(spark, build):
     folder = sf_dir("sf0.01")
     base = rows(build(spark, folder))
