@@ -153,13 +153,29 @@ def new_listeners_per_artist(facts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_listeners")))
 
 
-def top_songs_per_month(facts: DataFrame, k: int = 3) -> DataFrame:
-    """Songs ranked within each month by plays, ties sharing a rank; ranks
-    up to k are kept. The window sees one aggregated row per (month, song)."""
+def top_songs_per_month(facts: DataFrame, k: int = 3, salts: int | None = None) -> DataFrame:
+    """Songs ranked within each month by plays, ties sharing a rank (1 plus
+    the number of the month's songs with more plays); ranks up to k are kept.
+
+    A month can hold very many songs, so a month is not ranked in one task.
+    The month's songs are first spread by a hash of the song over ``salts``
+    groups and ranked there; a song within the month's top k is within its
+    group's top k, and so is every song above it, so ranking only the
+    groups' top-k rows per month gives every rank up to k exactly. Plays
+    are counted first with partial aggregation, so a hot song costs one
+    partial row per task.
+    """
     counted = facts.groupBy(F.year("start_time").alias("year"),
                             F.month("start_time").alias("month"), "song_id").agg(_plays_count())
+    if salts is None:
+        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("song_id"), F.lit(max(1, salts)))
+    within = Window.partitionBy("year", "month", "__salt").orderBy(F.desc("plays"))
+    candidates = (counted.withColumn("__salt", salt)
+                  .withColumn("__group_rank", F.rank().over(within))
+                  .where(F.col("__group_rank") <= k).drop("__salt", "__group_rank"))
     w = Window.partitionBy("year", "month").orderBy(F.desc("plays"))
-    return (counted.withColumn("rank", F.rank().over(w).cast("int"))
+    return (candidates.withColumn("rank", F.rank().over(w).cast("int"))
             .where(F.col("rank") <= k))
 
 

@@ -84,3 +84,26 @@ def test_quality_matches_reference(spark, name, sf):
         pytest.skip("the odd tables hold a matched play without a user, which the fact build rejects")
     df = QUALITY[name](spark, folder)
     assert_same_rows(df, duck(folder), reference_sql(name), columns=df.columns)
+
+
+@pytest.mark.parametrize("salts", [1, 2, 5, 16])
+def test_top_songs_per_month_keeps_ties_for_any_salting(spark, salts):
+    from datetime import datetime
+
+    # Made-up plays: per month, song i is played (i % 5) + 1 times, so most
+    # counts are shared by several songs and ties sit at the cut.
+    rows = [(datetime(2021, m, 1 + (i % 27), 12, 0, j), f"S{m}-{i}")
+            for m in (3, 4) for i in range(37) for j in range((i * m) % 5 + 1)]
+    facts = spark.createDataFrame(rows, "start_time timestamp_ntz, song_id string")
+    counts = {}
+    for ts, song in rows:
+        counts[(ts.year, ts.month, song)] = counts.get((ts.year, ts.month, song), 0) + 1
+    want = set()
+    for (y, m, song), n in counts.items():
+        rank = 1 + sum(1 for (y2, m2, _), n2 in counts.items() if (y2, m2) == (y, m) and n2 > n)
+        if rank <= 3:
+            want.add((y, m, song, n, rank))
+    got = {(r.year, r.month, r.song_id, r.plays, r["rank"])
+           for r in reports.top_songs_per_month(facts, salts=salts).collect()}
+    assert got == want
+    assert len(want) > 6
