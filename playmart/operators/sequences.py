@@ -1,7 +1,7 @@
 """Ordered sequences per key (per user, per session) without one task per key.
 
 A window partitioned by user alone sends all of a heavy user's rows to one
-task. Here each key's timeline is cut into time buckets (a day by default):
+task. Here each key's timeline is cut into time buckets (an hour by default):
 windows run per (key, bucket), and the links across bucket boundaries come
 from a small table with one row per (key, bucket), so the largest task holds
 one key's bucket rather than the key's whole history.
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 BUCKET = "__bucket"
 
@@ -22,7 +21,7 @@ def _bucketed(df: DataFrame, ts: str, bucket_ms: int) -> DataFrame:
 
 
 def with_previous(df: DataFrame, keys: list[str], ts: str, order: list[str],
-                  values: list[str], bucket_ms: int = DAY_MS) -> DataFrame:
+                  values: list[str], bucket_ms: int = HOUR_MS) -> DataFrame:
     """Add ``prev`` (a struct of ``values``) holding the previous row's values
     within the same key, in ``order`` (which starts with ``ts``); NULL on a
     key's first row. Rows with a NULL key or ts should be filtered first.
@@ -43,7 +42,7 @@ def with_previous(df: DataFrame, keys: list[str], ts: str, order: list[str],
 
 
 def running_count(df: DataFrame, keys: list[str], ts: str, order: list[str], flag: str,
-                  out: str, bucket_ms: int = DAY_MS) -> DataFrame:
+                  out: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` true from the key's first
     row up to and including this one, in ``order``. The running count inside
     a bucket comes from a window per (key, bucket); the count of earlier

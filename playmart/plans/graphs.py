@@ -27,7 +27,7 @@ def song_transitions(events: DataFrame) -> DataFrame:
     """Weighted song-to-next-song edges within listening sessions: distinct
     play rows ordered by ts, item_in_session, song and artist per
     (user, session); each consecutive pair counts once. The previous play
-    comes from per-(session, day) windows, so a long session is split."""
+    comes from per-(session, hour) windows, so a long session is split."""
     plays = (events.where((F.col("page") == "NextSong") & F.col("song").isNotNull()
                           & F.col("artist").isNotNull() & F.col("user_id").isNotNull()
                           & F.col("session_id").isNotNull() & F.col("ts").isNotNull())

@@ -17,7 +17,7 @@ from playmart.functions.time import (
     weekday_sunday_zero,
 )
 from playmart.operators.dimensions import first_per_key, materialize
-from playmart.operators.sequences import HOUR_MS, running_count, with_previous
+from playmart.operators.sequences import running_count, with_previous
 from playmart.operators.skew import salted_join
 from playmart.plans import star
 from playmart.plans.quality import dedupe_events
@@ -362,7 +362,7 @@ def session_length_histogram(events: DataFrame) -> DataFrame:
 def sessionize_by_inactivity(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Visits per user split where more than ``gap_ms`` passes between events.
     Each event is linked to the user's previous event and numbered with a
-    running count of visit starts, both computed per (user, day) so a heavy
+    running count of visit starts, both computed per (user, hour) so a heavy
     user's history is spread over many tasks."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()) \
         .select("user_id", "ts", (F.col("page") == "NextSong").alias("is_play"))
@@ -394,7 +394,7 @@ def skipped_plays(events: DataFrame) -> DataFrame:
                    & F.col("ts").isNotNull())
             .select(*cols).distinct())
     linked = with_previous(rows, ["user_id", "session_id"], "ts", cols[2:],
-                           ["ts", "page", "song", "artist", "length"], bucket_ms=HOUR_MS)
+                           ["ts", "page", "song", "artist", "length"])
     prev = F.col("prev")
     named_play = (F.col("page") == "NextSong") & F.col("song").isNotNull() & F.col("artist").isNotNull()
     timed_prev = ((prev["page"] == "NextSong") & prev["song"].isNotNull()
@@ -441,9 +441,9 @@ def session_paths(events: DataFrame, k: int = 20) -> DataFrame:
             .distinct())
     keys = ["session_id", "anonymous", "uid"]
     order = ["ts", "item_in_session", "page"]
-    one = with_previous(rows, keys, "ts", order, ["page"], bucket_ms=HOUR_MS)
+    one = with_previous(rows, keys, "ts", order, ["page"])
     one = one.select(*rows.columns, F.col("prev.page").alias("page_before"))
-    two = with_previous(one, keys, "ts", order, ["page_before"], bucket_ms=HOUR_MS)
+    two = with_previous(one, keys, "ts", order, ["page_before"])
     paths = (two.where(F.col("prev.page_before").isNotNull())
              .select(F.col("prev.page_before").alias("page_1"), F.col("page_before").alias("page_2"),
                      F.col("page").alias("page_3"), F.struct(*keys).alias("session")))
@@ -478,7 +478,7 @@ def listening_streaks(events: DataFrame) -> DataFrame:
 def user_level_changes(events: DataFrame) -> DataFrame:
     """Each change of level between a user's consecutive events (ts, then
     level ascending). Repeated rows are removed first: they cannot change
-    the level. The previous row comes from per-(user, day) windows."""
+    the level. The previous row comes from per-(user, hour) windows."""
     rows = (events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
                          & F.col("level").isNotNull())
             .select("user_id", "ts", "level").distinct())
