@@ -41,6 +41,39 @@ def with_previous(df: DataFrame, keys: list[str], ts: str, order: list[str],
                          BUCKET)
 
 
+
+def with_two_previous(df: DataFrame, keys: list[str], ts: str, order: list[str],
+                      values: list[str], bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Add ``prev`` and ``prev2`` (structs of ``values``): the rows one and
+    two places before this one within the same key, in ``order`` (which
+    starts with ``ts``); NULL where the key has no such row. Rows with a
+    NULL key or ts should be filtered first.
+
+    As in ``with_previous`` one sorted window per (key, bucket) gives the
+    predecessors inside a bucket. The boundary table holds each bucket's
+    last row and the row before it (that row's own predecessor in the
+    window); a bucket's first rows take their predecessors from the bucket
+    before it, or the one before that when the previous bucket holds a
+    single row.
+    """
+    b = _bucketed(df, ts, bucket_ms)
+    within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    row = F.struct(*[F.col(v).alias(v) for v in values])
+    local = b.select("*", F.lag(row, 1).over(within).alias("__p1"),
+                     F.lag(row, 2).over(within).alias("__p2"),
+                     F.lead(F.lit(1)).over(within).isNull().alias("__is_last"))
+    last = local.where("__is_last").select(*keys, BUCKET, row.alias("__t1"),
+                                           F.col("__p1").alias("__t2"))
+    buckets = Window.partitionBy(*keys).orderBy(BUCKET)
+    earlier = last.select(*keys, BUCKET, F.lag("__t1", 1).over(buckets).alias("__b1"),
+                          F.coalesce(F.lag("__t2", 1).over(buckets),
+                                     F.lag("__t1", 2).over(buckets)).alias("__b2"))
+    joined = local.join(earlier, [*keys, BUCKET], "left")
+    p1, p2 = F.col("__p1"), F.col("__p2")
+    prev2 = F.when(p2.isNotNull(), p2).when(p1.isNotNull(), F.col("__b1")).otherwise(F.col("__b2"))
+    return joined.select(*df.columns, F.coalesce(p1, F.col("__b1")).alias("prev"),
+                         prev2.alias("prev2"))
+
 def running_count(df: DataFrame, keys: list[str], ts: str, order: list[str], flag: str,
                   out: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` true from the key's first

@@ -17,7 +17,7 @@ from playmart.functions.time import (
     weekday_sunday_zero,
 )
 from playmart.operators.dimensions import first_per_key, materialize
-from playmart.operators.sequences import running_count, with_previous
+from playmart.operators.sequences import running_count, with_previous, with_two_previous
 from playmart.operators.skew import salted_join
 from playmart.plans import star
 from playmart.plans.quality import dedupe_events
@@ -428,9 +428,9 @@ def session_paths(events: DataFrame, k: int = 20) -> DataFrame:
     non-null session_id, ts and page count; a session is (session_id,
     user_id), a NULL user_id being a session of its own. Rows equal in
     session, ts, item_in_session and page are one event. Each event gets
-    its two predecessors from two linked passes of per-(session, hour)
-    windows; only the per-path counts reach the top-k, which runs as
-    per-task heaps merged once.
+    its two predecessors from one pass of per-(session, hour) windows; only
+    the per-path counts reach the top-k, which runs as per-task heaps
+    merged once.
     """
     rows = (dedupe_events(events)
             .where(F.col("session_id").isNotNull() & F.col("ts").isNotNull()
@@ -440,12 +440,9 @@ def session_paths(events: DataFrame, k: int = 20) -> DataFrame:
                     "ts", "item_in_session", "page")
             .distinct())
     keys = ["session_id", "anonymous", "uid"]
-    order = ["ts", "item_in_session", "page"]
-    one = with_previous(rows, keys, "ts", order, ["page"])
-    one = one.select(*rows.columns, F.col("prev.page").alias("page_before"))
-    two = with_previous(one, keys, "ts", order, ["page_before"])
-    paths = (two.where(F.col("prev.page_before").isNotNull())
-             .select(F.col("prev.page_before").alias("page_1"), F.col("page_before").alias("page_2"),
+    linked = with_two_previous(rows, keys, "ts", ["ts", "item_in_session", "page"], ["page"])
+    paths = (linked.where(F.col("prev2").isNotNull())
+             .select(F.col("prev2.page").alias("page_1"), F.col("prev.page").alias("page_2"),
                      F.col("page").alias("page_3"), F.struct(*keys).alias("session")))
     counted = paths.groupBy("page_1", "page_2", "page_3").agg(
         F.count(F.lit(1)).alias("occurrences"), F.countDistinct("session").alias("sessions"))

@@ -78,3 +78,24 @@ def test_session_paths(events):
 def test_session_paths_keeps_only_k(events):
     got = reports.session_paths(events, k=2).collect()
     assert sorted((r["rank"], r.page_1) for r in got) == [(1, "Home"), (2, "Home")]
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 2, 3, 1000])
+def test_two_previous_match_brute_force(spark, bucket_ms):
+    import random
+
+    from playmart.operators.sequences import with_two_previous
+
+    rng = random.Random(bucket_ms)
+    # Made-up rows: three keys, distinct times, so most tiny buckets hold
+    # zero, one or two rows.
+    rows = [(k, t, f"v{k}-{t}") for k in range(3) for t in rng.sample(range(60), 25)]
+    df = spark.createDataFrame(rows, "k int, ts bigint, v string")
+    got = {(r.k, r.ts): (r.prev.v if r.prev else None, r.prev2.v if r.prev2 else None)
+           for r in with_two_previous(df, ["k"], "ts", ["ts"], ["v"], bucket_ms=bucket_ms).collect()}
+    want = {}
+    for k in range(3):
+        seq = sorted((t, v) for kk, t, v in rows if kk == k)
+        for i, (t, _) in enumerate(seq):
+            want[(k, t)] = (seq[i - 1][1] if i >= 1 else None, seq[i - 2][1] if i >= 2 else None)
+    assert got == want
