@@ -99,3 +99,29 @@ def test_two_previous_match_brute_force(spark, bucket_ms):
         for i, (t, _) in enumerate(seq):
             want[(k, t)] = (seq[i - 1][1] if i >= 1 else None, seq[i - 2][1] if i >= 2 else None)
     assert got == want
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 3, 1000])
+def test_previous_and_running_count_match_brute_force(spark, bucket_ms):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from playmart.operators.sequences import running_count, with_previous
+
+    rng = random.Random(7 + bucket_ms)
+    # Made-up rows with distinct times per key and a random flag.
+    rows = [(k, t, rng.random() < 0.4) for k in range(3) for t in rng.sample(range(50), 20)]
+    df = spark.createDataFrame(rows, "k int, ts bigint, flag boolean")
+    linked = with_previous(df, ["k"], "ts", ["ts"], ["ts"], bucket_ms=bucket_ms)
+    counted = running_count(linked, ["k"], "ts", ["ts"], "flag", "n", bucket_ms=bucket_ms)
+    got = {(r.k, r.ts): (r.prev.ts if r.prev else None, r.n)
+           for r in counted.select("k", "ts", "prev", F.col("n").cast("int").alias("n")).collect()}
+    want = {}
+    for k in range(3):
+        seq = sorted((t, f) for kk, t, f in rows if kk == k)
+        total = 0
+        for i, (t, f) in enumerate(seq):
+            total += int(f)
+            want[(k, t)] = (seq[i - 1][0] if i else None, total)
+    assert got == want
