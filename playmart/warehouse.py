@@ -84,10 +84,18 @@ class Warehouse:
     def append(self, df: DataFrame, spec: specs.TableSpec, enforce_widths: bool = True) -> None:
         """Append rows to a table after checking required columns and widths.
         Dimensions are range-sorted on their sort key so each file covers a
-        narrow key range; the bucketed fact is sorted per bucket by Spark."""
+        narrow key range; the bucketed fact is sorted per bucket by Spark.
+
+        The fact rows are first hash-partitioned on the bucket key into as
+        many partitions as buckets (the same hash that picks a row's bucket),
+        so each task writes one bucket's file instead of every task writing a
+        file per bucket. Adaptive execution splits a bucket too large for one
+        task (that bucket then gets several files) and merges small ones."""
         self.create_table(spec)
         rows = guarded(df, spec, enforce_widths)
-        if spec.sort_key and not spec.distribution_key:
+        if spec.distribution_key:
+            rows = rows.hint("rebalance", self.fact_buckets, spec.distribution_key)
+        elif spec.sort_key:
             rows = rows.orderBy(spec.sort_key)
         rows.write.insertInto(self.name(spec.name))
 

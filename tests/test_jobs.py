@@ -93,9 +93,12 @@ def test_fact_table_is_bucketed_on_start_time(spark):
     assert "start_time" in detail.get("Sort Columns", "")
     # A grouping on the bucket key reads the buckets without a shuffle.
     folder = sf_dir(SF)
-    wh.append(star.songplays_from_dir(spark, folder), specs.SONGPLAYS)
+    # Sixteen input tasks still write one file per bucket.
+    wh.append(star.songplays_from_dir(spark, folder).repartition(16), specs.SONGPLAYS)
     plan = wh.table("songplays").groupBy("start_time").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+    files = [f for f in wh.table("songplays").inputFiles() if f.endswith(".parquet")]
+    assert 0 < len(files) <= 4
 
 
 def test_append_with_bad_new_rows_returns_table_unchanged(spark):
