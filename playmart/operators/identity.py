@@ -3,10 +3,10 @@
 A global ``row_number()`` would pull every row into one task. Instead the
 rows are range-partitioned and sorted (a distributed sort), the sorted result
 is checkpointed to the shared folder so its partitions stay fixed, each
-partition is counted, and a small table of running offsets (one entry per
-partition) is passed to the tasks. A row's id is its partition's offset plus
-its place within the partition, which ``monotonically_increasing_id`` gives in
-its low 33 bits.
+partition is counted, and a small array of running offsets (one entry per
+partition, indexed by partition id) is passed to the tasks. A row's id is
+its partition's offset plus its place within the partition, which
+``monotonically_increasing_id`` gives in its low 33 bits.
 """
 
 from __future__ import annotations
@@ -33,15 +33,17 @@ def assign_dense_ids(df: DataFrame, order_by: list[str], id_col: str,
     """
     shared_dir(df.sparkSession)
     ordered = df.orderBy(*sort_keys(order_by)).checkpoint(eager=True)
-    counts = (ordered.groupBy(F.spark_partition_id().alias("pid"))
-              .agg(F.count(F.lit(1)).alias("n")).collect())
-    sizes = sorted((row["pid"], row["n"]) for row in counts)
-    offsets = dict(zip((pid for pid, _ in sizes),
-                       accumulate((n for _, n in sizes), initial=0)))
+    counts = {row["pid"]: row["n"] for row in
+              ordered.groupBy(F.spark_partition_id().alias("pid"))
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    parts = ordered.rdd.getNumPartitions()
+    # Running offsets indexed by partition id (0 .. parts - 1): an array
+    # literal gives each row its offset in constant time.
+    offsets = list(accumulate((counts.get(p, 0) for p in range(parts)), initial=0))[:parts]
     pid = F.spark_partition_id()
     if offsets:
-        pairs = [x for p, off in offsets.items() for x in (F.lit(p), F.lit(off).cast("bigint"))]
-        offset = F.element_at(F.create_map(*pairs), pid)
+        table = F.array(*[F.lit(off).cast("bigint") for off in offsets])
+        offset = F.element_at(table, pid + 1)
     else:
         offset = F.lit(0).cast("bigint")
     within = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)

@@ -19,3 +19,22 @@ def test_songplay_ids_dense_and_unique(spark):
     df = star.songplays_from_dir(spark, sf_dir("sf0.01"))
     ids = [r[0] for r in df.select("songplay_id").collect()]
     assert sorted(ids) == list(range(len(ids)))
+
+
+def test_dense_ids_with_empty_partitions(spark):
+    from playmart.operators.identity import assign_dense_ids
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        # Five distinct keys over 37 range partitions leave most of them empty.
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        df = spark.createDataFrame([((i * 7) % 5, (i * 13) % 101) for i in range(300)], "a int, b int")
+        got = [(r.id, r.a, r.b) for r in assign_dense_ids(df, ["a", "b"], "id", start=10).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+    got.sort()
+    assert [i for i, _, _ in got] == list(range(10, 310))
+    assert [(a, b) for _, a, b in got] == sorted((a, b) for _, a, b in got)
