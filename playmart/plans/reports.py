@@ -18,7 +18,6 @@ from playmart.functions.time import (
 )
 from playmart.operators.dimensions import first_per_key, materialize
 from playmart.operators.sequences import running_count, with_previous, with_two_previous
-from playmart.operators.skew import salted_join
 from playmart.plans import star
 from playmart.plans.quality import dedupe_events
 from playmart.session import read_table
@@ -196,23 +195,49 @@ def session_artists(facts: DataFrame) -> DataFrame:
             .select("user_id", "session_id", "artist_id").distinct())
 
 
-def co_played_artists(facts: DataFrame, min_sessions: int = 3) -> DataFrame:
+# Artists of one session paired within one task at most, per side: a task
+# forms at most about PAIR_BLOCK^2 pairs however large the session.
+PAIR_BLOCK = 1000
+
+
+def co_played_artists(facts: DataFrame, min_sessions: int = 3,
+                      block_size: int = PAIR_BLOCK) -> DataFrame:
     """Unordered artist pairs played in at least ``min_sessions`` common
-    sessions. Artists seen in fewer sessions cannot reach the threshold and
-    are dropped before pairing; the session self-join spreads sessions with
-    very many artists over several tasks. The pruned (session, artist) rows
-    are computed once into the shared folder, since both the search for
-    heavy sessions and the self-join read them."""
+    sessions.
+
+    Artists seen in fewer sessions cannot reach the threshold and are
+    dropped before pairing. The pairs of a session are not formed in one
+    task: a session with k artists has them hashed into m = ceil(k /
+    block_size) blocks, and each block pair (lo <= hi) is its own join key,
+    holding block lo's artists on the left and block hi's on the right. Every
+    unordered pair is formed exactly once (within a block, only in name
+    order), so a task forms at most about block_size^2 pairs; a small
+    session is one block, an ordinary self-join. The pruned (session,
+    artist) rows are computed once into the shared folder, since the block
+    counts and the pairing both read them.
+    """
     sa = session_artists(facts)
     busy = (sa.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_sessions).select("artist_id"))
     sa = materialize(sa.join(busy, "artist_id", "left_semi"))
-    left = sa.select("user_id", "session_id", F.col("artist_id").alias("artist_a"))
-    right = sa.select(F.col("user_id").alias("r_user"), F.col("session_id").alias("r_session"),
-                      F.col("artist_id").alias("artist_b"))
-    pairs = salted_join(left, right, ["user_id", "session_id"], ["r_user", "r_session"])
-    return (pairs.where(F.col("artist_a") < F.col("artist_b"))
-            .groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("sessions"))
+    session = ["user_id", "session_id"]
+    blocks = (sa.groupBy(*session).agg(F.count(F.lit(1)).alias("k"))
+              .select(*session, F.ceil(F.col("k") / F.lit(block_size)).cast("int").alias("m")))
+    placed = sa.join(blocks, session).withColumn(
+        "block", F.pmod(F.xxhash64("artist_id"), F.col("m")).cast("int"))
+    # A row stands on the left of block pairs (block, j >= block) and on the
+    # right of block pairs (i <= block, block).
+    left = placed.select(*session, F.col("block").alias("lo"),
+                         F.explode(F.sequence("block", F.col("m") - 1)).alias("hi"),
+                         F.col("artist_id").alias("artist_a"))
+    right = placed.select(*session, F.explode(F.sequence(F.lit(0), "block")).alias("lo"),
+                          F.col("block").alias("hi"), F.col("artist_id").alias("artist_b"))
+    keys = [*session, "lo", "hi"]
+    pairs = (left.join(right, keys)
+             .where((F.col("lo") < F.col("hi")) | (F.col("artist_a") < F.col("artist_b"))))
+    a, b = F.col("artist_a"), F.col("artist_b")
+    return (pairs.groupBy(F.least(a, b).alias("artist_a"), F.greatest(a, b).alias("artist_b"))
+            .agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
 
 

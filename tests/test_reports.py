@@ -107,3 +107,10 @@ def test_top_songs_per_month_keeps_ties_for_any_salting(spark, salts):
            for r in reports.top_songs_per_month(facts, salts=salts).collect()}
     assert got == want
     assert len(want) > 6
+
+
+@pytest.mark.parametrize("block_size", [1, 2, 7])
+def test_co_played_artists_with_small_blocks(spark, block_size):
+    folder = sf_dir("sf0.01")
+    df = reports.co_played_artists(star.facts_from_dir(spark, folder), block_size=block_size)
+    assert_same_rows(df, duck(folder), reference_sql("co_played_artists"), columns=df.columns)
