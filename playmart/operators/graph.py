@@ -32,24 +32,25 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
 
 
 class _BucketedCopy:
-    """A table of ``df`` bucketed on ``key`` in a new folder below the shared
-    folder; ``drop`` removes the table and the folder it wrote."""
+    """A table of ``df`` bucketed on ``key``, managed by a scratch database
+    whose folder is new and below the shared folder; ``drop`` drops both,
+    which removes their files."""
 
     def __init__(self, df: DataFrame, key: str, label: str):
         spark = df.sparkSession
         self.spark = spark
+        tag = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+        self.database = f"playmart_scratch_{tag}"
+        self.name = f"`{self.database}`.`{tag}`"
         self.path = fresh_dir(spark, label)
-        self.name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.path}'")
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (df.write.bucketBy(buckets, key).sortBy(key).format("parquet")
-         .option("path", self.path).saveAsTable(self.name))
+        df.write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(self.name)
         self.df = spark.table(self.name)
 
     def drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS `{self.name}`")
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:

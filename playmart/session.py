@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job session starts with. Time is always handled as zoneless
 # wall-clock values, so the session zone is pinned to UTC for report dates.
@@ -77,14 +78,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Bytes stored under the given files or folders (a listing; no data is
-    read)."""
-    sc = spark.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
+    """Bytes stored under the given files or folders, at any depth: a file
+    listing through the ``binaryFile`` source, whose ``content`` column is
+    never read."""
     total = 0
-    for p in paths:
-        path = sc._jvm.org.apache.hadoop.fs.Path(p)
-        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    for path in paths:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        total += listed.agg(F.sum("length")).first()[0] or 0
     return total
 
 

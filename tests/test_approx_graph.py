@@ -4,6 +4,7 @@ computed by brute force over the same tables."""
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -161,9 +162,6 @@ def test_graph_jobs_remove_their_edge_tables(spark):
     assert comps == {"a": "a", "b": "a", "c": "a", "d": "d"}
     assert sum(ranks.values()) == pytest.approx(1.0)
     assert len(made) == 2
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name, path in made:
-        assert not spark.catalog.tableExists(name)
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        assert not p.getFileSystem(conf).exists(p)
+        assert not spark.catalog.tableExists(name.replace("`", ""))
+        assert not os.path.exists(path.removeprefix("file:"))

@@ -3,6 +3,9 @@ resumes and the stored layout."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,8 +98,10 @@ def test_fact_table_is_bucketed_on_start_time(spark):
     folder = sf_dir(SF)
     # Sixteen input tasks still write one file per bucket.
     wh.append(star.songplays_from_dir(spark, folder).repartition(16), specs.SONGPLAYS)
-    plan = wh.table("songplays").groupBy("start_time").count()._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        wh.table("songplays").groupBy("start_time").count().explain()
+    assert "Exchange" not in out.getvalue()
     files = [f for f in wh.table("songplays").inputFiles() if f.endswith(".parquet")]
     assert 0 < len(files) <= 4
 
