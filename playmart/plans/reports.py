@@ -17,6 +17,7 @@ from playmart.functions.time import (
     weekday_sunday_zero,
 )
 from playmart.operators.dimensions import first_per_key, materialize
+from playmart.operators.pairs import PAIR_BLOCK, co_occurrence_counts
 from playmart.operators.sequences import running_count, with_previous, with_two_previous
 from playmart.plans import star
 from playmart.plans.quality import dedupe_events
@@ -195,50 +196,54 @@ def session_artists(facts: DataFrame) -> DataFrame:
             .select("user_id", "session_id", "artist_id").distinct())
 
 
-# Artists of one session paired within one task at most, per side: a task
-# forms at most about PAIR_BLOCK^2 pairs however large the session.
-PAIR_BLOCK = 1000
-
-
 def co_played_artists(facts: DataFrame, min_sessions: int = 3,
                       block_size: int = PAIR_BLOCK) -> DataFrame:
     """Unordered artist pairs played in at least ``min_sessions`` common
     sessions.
 
     Artists seen in fewer sessions cannot reach the threshold and are
-    dropped before pairing. The pairs of a session are not formed in one
-    task: a session with k artists has them hashed into m = ceil(k /
-    block_size) blocks, and each block pair (lo <= hi) is its own join key,
-    holding block lo's artists on the left and block hi's on the right. Every
-    unordered pair is formed exactly once (within a block, only in name
-    order), so a task forms at most about block_size^2 pairs; a small
-    session is one block, an ordinary self-join. The pruned (session,
-    artist) rows are computed once into the shared folder, since the block
-    counts and the pairing both read them.
+    dropped before pairing. The pairs are counted by
+    ``co_occurrence_counts``, which never forms a large session's pairs in
+    one task. The pruned (session, artist) rows are computed once into the
+    shared folder, since the pairing reads them twice.
     """
     sa = session_artists(facts)
     busy = (sa.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_sessions).select("artist_id"))
     sa = materialize(sa.join(busy, "artist_id", "left_semi"))
-    session = ["user_id", "session_id"]
-    blocks = (sa.groupBy(*session).agg(F.count(F.lit(1)).alias("k"))
-              .select(*session, F.ceil(F.col("k") / F.lit(block_size)).cast("int").alias("m")))
-    placed = sa.join(blocks, session).withColumn(
-        "block", F.pmod(F.xxhash64("artist_id"), F.col("m")).cast("int"))
-    # A row stands on the left of block pairs (block, j >= block) and on the
-    # right of block pairs (i <= block, block).
-    left = placed.select(*session, F.col("block").alias("lo"),
-                         F.explode(F.sequence("block", F.col("m") - 1)).alias("hi"),
-                         F.col("artist_id").alias("artist_a"))
-    right = placed.select(*session, F.explode(F.sequence(F.lit(0), "block")).alias("lo"),
-                          F.col("block").alias("hi"), F.col("artist_id").alias("artist_b"))
-    keys = [*session, "lo", "hi"]
-    pairs = (left.join(right, keys)
-             .where((F.col("lo") < F.col("hi")) | (F.col("artist_a") < F.col("artist_b"))))
-    a, b = F.col("artist_a"), F.col("artist_b")
-    return (pairs.groupBy(F.least(a, b).alias("artist_a"), F.greatest(a, b).alias("artist_b"))
-            .agg(F.count(F.lit(1)).alias("sessions"))
-            .where(F.col("sessions") >= min_sessions))
+    counts = co_occurrence_counts(sa, ["user_id", "session_id"], "artist_id", block_size)
+    return (counts.where(F.col("n") >= min_sessions)
+            .select(F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"),
+                    F.col("n").alias("sessions")))
+
+
+def artist_listener_similarity(facts: DataFrame, min_shared: int = 3,
+                               block_size: int = PAIR_BLOCK) -> DataFrame:
+    """Artist pairs with at least ``min_shared`` common listeners: shared
+    listeners, each artist's listeners, and their Jaccard overlap (shared
+    over listeners of either), for 'fans also like' lists.
+
+    Listeners are distinct users in the facts. Artists with fewer listeners
+    than ``min_shared`` are dropped before pairing, and a heavy listener's
+    artists are paired by block pairs (``co_occurrence_counts``), so no task
+    forms all pairs of one user's artists.
+    """
+    ua = (facts.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull())
+          .select("user_id", "artist_id").distinct())
+    listeners = ua.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
+    kept = materialize(ua.join(listeners.where(F.col("listeners") >= min_shared), "artist_id")
+                       .select("user_id", "artist_id", "listeners"))
+    per_artist = kept.select("artist_id", "listeners").distinct()
+    counts = (co_occurrence_counts(kept.select("user_id", "artist_id"), ["user_id"], "artist_id",
+                                   block_size)
+              .where(F.col("n") >= min_shared))
+    la = per_artist.select(F.col("artist_id").alias("item_a"), F.col("listeners").alias("listeners_a"))
+    lb = per_artist.select(F.col("artist_id").alias("item_b"), F.col("listeners").alias("listeners_b"))
+    joined = counts.join(la, "item_a").join(lb, "item_b")
+    union = F.col("listeners_a") + F.col("listeners_b") - F.col("n")
+    return joined.select(F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"),
+                         F.col("n").alias("shared_listeners"), "listeners_a", "listeners_b",
+                         (F.col("n") / union).alias("jaccard"))
 
 
 def song_weekly_trend(facts: DataFrame) -> DataFrame:
@@ -693,3 +698,7 @@ def song_weekly_trend_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_streaks_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening_streaks(_events(spark, data_dir))
+
+
+def artist_listener_similarity_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artist_listener_similarity(_facts(spark, data_dir))

@@ -44,6 +44,7 @@ CASES = {
     "session_paths": reports.session_paths_from_dir,
     "listening_streaks": reports.listening_streaks_from_dir,
     "song_weekly_trend": reports.song_weekly_trend_from_dir,
+    "artist_listener_similarity": reports.artist_listener_similarity_from_dir,
 }
 
 
@@ -114,3 +115,10 @@ def test_co_played_artists_with_small_blocks(spark, block_size):
     folder = sf_dir("sf0.01")
     df = reports.co_played_artists(star.facts_from_dir(spark, folder), block_size=block_size)
     assert_same_rows(df, duck(folder), reference_sql("co_played_artists"), columns=df.columns)
+
+
+@pytest.mark.parametrize("block_size", [1, 5])
+def test_artist_listener_similarity_with_small_blocks(spark, block_size):
+    folder = sf_dir("sf0.01")
+    df = reports.artist_listener_similarity(star.facts_from_dir(spark, folder), block_size=block_size)
+    assert_same_rows(df, duck(folder), reference_sql("artist_listener_similarity"), columns=df.columns)
