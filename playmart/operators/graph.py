@@ -1,13 +1,13 @@
 """Graph algorithms as iterated DataFrame jobs: connected components by
-minimum-label propagation, and weighted PageRank by power iteration.
+rewiring edges into stars, and weighted PageRank by power iteration.
 
-Vertices and edges are DataFrames, each round is a join and a hash
-aggregation, and the current labels or ranks are checkpointed to the shared
-folder every few rounds so the plan and lineage stay short. The driver only
-sees one number per round (the change), never the graph.
+Vertices and edges are DataFrames, each round is a few joins and hash
+aggregations, and the current edges or ranks are checkpointed to the shared
+folder so the plan and lineage stay short. The driver only sees a number or
+two per round (what changed), never the graph.
 
-The edges, usually far larger than the vertices, are written once as a
-table bucketed on their source below the shared folder. A bucketed read
+For PageRank the edges, usually far larger than the vertices, are written
+once as a table bucketed on their source below the shared folder. A bucketed read
 keeps its hash partitioning (a checkpoint does not, under adaptive
 execution), so each round's join on the source moves only vertex values,
 never the edges.
@@ -15,6 +15,7 @@ never the edges.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame
@@ -53,43 +54,53 @@ class _BucketedCopy:
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src").agg(F.min("dst").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every vertex's larger neighbours to its smallest one (or itself)."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return (both.join(_smallest_neighbour(both), "src").where("dst > src")
+            .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them.
+    Every edge points from the larger to the smaller id."""
+    found = edges.join(_smallest_neighbour(edges), "src")
+    return (found.select("src", "least").unionByName(found.select(F.col("dst").alias("src"), "least"))
+            .where("src > least").select("src", F.col("least").alias("dst")).distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id reachable from each vertex.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` and is
-    treated as undirected. Each round every vertex takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
+    treated as undirected; edges with a null end are ignored. Alternating
+    large-star and small-star steps rewire the edges until every component is
+    a star around its smallest id. The rounds grow with the logarithm of the
+    longest path, and they run until nothing changes.
     """
-    shared_dir(vertices.sparkSession)
-    stored = _BucketedCopy(
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct(), "src", "components-edges")
-    both = stored.df
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src") \
-            .select(F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType)
-                    .alias("old"))
-        # The vertex's own row carries its current label as ``old``, so one
-        # aggregation gives the new label and whether it changed.
-        own = labels.select("id", "label", F.col("label").alias("old"))
-        new = (own.unionByName(offered).groupBy("id")
-               .agg(F.min("label").alias("label"), F.min("old").alias("old")))
-        new = _cut(new, round_no)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    shared_dir(edges.sparkSession)
+    stars = (edges.where("src <> dst")
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint(eager=True))
+    seen = None
+    while True:
+        # The number of edges and a checksum over them tell whether a round changed any.
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == seen or state[0] == 0:
             break
-    # The result must not depend on the edge table once it is removed.
-    result = labels.select("id", F.col("label").alias("component")).checkpoint(eager=True)
-    stored.drop()
-    return result
+        seen = state
+        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+    return (vertices.select("id").distinct()
+            .join(stars.select(F.col("src").alias("id"), F.col("dst").alias("component")), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             relative_accuracy: float = 1e-6, max_rounds: int = 1000) -> DataFrame:
+             relative_accuracy: float = 1e-6) -> DataFrame:
     """(id, rank) by weighted PageRank; ranks sum to 1.
 
     ``edges`` has ``src``, ``dst`` and ``weight``; a vertex passes its rank
@@ -113,32 +124,33 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     stored = _BucketedCopy(edges.join(out_weight, "src")
                            .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")),
                            "src", "pagerank-edges")
-    share = stored.df
-    sources = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    flagged = nodes.join(sources, "id", "left").select(
-        "id", F.col("has_out").isNull().alias("dangling")).checkpoint(eager=True)
-    ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    base = (1.0 - damping) / n
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
-        passed = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
-        new = (ranks.join(passed, "id", "left")
-               .select("id", "dangling", F.col("rank").alias("old"),
-                       (F.lit(base + damping * dangling_mass / n)
-                        + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
-        new = _cut(new, round_no)
-        # One pass over the new ranks (each row carries its old rank) gives
-        # both the change and the next round's dangling mass.
-        stats = (new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"))
-                 .first())
-        ranks.unpersist()
-        ranks = new
-        dangling_mass = stats["dangling_mass"] or 0.0
-        if (stats["delta"] or 0.0) < tolerance:
-            break
-    # The result must not depend on the edge table once it is removed.
-    result = ranks.select("id", "rank").checkpoint(eager=True)
-    stored.drop()
-    return result
+    try:
+        share = stored.df
+        sources = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+        flagged = nodes.join(sources, "id", "left").select(
+            "id", F.col("has_out").isNull().alias("dangling")).checkpoint(eager=True)
+        ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+        base = (1.0 - damping) / n
+        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+        for round_no in itertools.count(1):
+            passed = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+                      .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
+            new = (ranks.join(passed, "id", "left")
+                   .select("id", "dangling", F.col("rank").alias("old"),
+                           (F.lit(base + damping * dangling_mass / n)
+                            + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+            new = _cut(new, round_no)
+            # One pass over the new ranks (each row carries its old rank) gives
+            # both the change and the next round's dangling mass.
+            stats = (new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"))
+                     .first())
+            ranks.unpersist()
+            ranks = new
+            dangling_mass = stats["dangling_mass"] or 0.0
+            if (stats["delta"] or 0.0) < tolerance:
+                break
+        # The result must not depend on the edge table once it is removed.
+        return ranks.select("id", "rank").checkpoint(eager=True)
+    finally:
+        stored.drop()
