@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from playmart.session import fresh_dir, read_table
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Words per block: memory per task, and how far repeated words are gathered.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 1_500_000
 
 UNKNOWN, BEGIN, FIRST_WORD = 0, 1, 2  # word ids; BEGIN is the history of a text's first word
 
@@ -49,11 +50,15 @@ SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score
 
 
 def _bytes(values: np.ndarray) -> bytes:
-    return values.astype("<i8").tobytes()
+    """Integers compressed plane by plane: all lowest bytes first, and so on,
+    so that the zeros of small numbers take no room."""
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _longs(values: bytes) -> np.ndarray:
-    return np.frombuffer(values, "<i8")
+    planes = np.frombuffer(zstandard.decompress(values), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
 def tally(counts: np.ndarray) -> list[int]:
@@ -103,7 +108,7 @@ def make_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.bincount(codes[np.repeat(trained, lengths)], minlength=len(numbers))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
         return pd.DataFrame([(uuid.uuid4().hex, ids, np.array(trained).tobytes(), _bytes(lengths),
-                              codes.astype("<u4").tobytes(), hashes.astype("<u8").tobytes(), _bytes(counts))],
+                              _bytes(codes), _bytes(hashes.view(np.int64)), _bytes(counts))],
                             columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
     ids, trained, docs, size = [], [], [], 0
@@ -127,7 +132,7 @@ def make_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts keys of a bucket together, and where each bucket starts."""
-    bucket = (keys % keys.dtype.type(buckets)).astype(np.int64)
+    bucket = keys % buckets
     order = np.argsort(bucket, kind="stable")
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
@@ -143,9 +148,9 @@ def _word_lists(buckets: int):
     def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                words, counts = np.frombuffer(b.words, "<u8"), _longs(b.counts)
+                words, counts = _longs(b.words), _longs(b.counts)
                 order, at = _by_bucket(words, buckets)
-                yield pd.DataFrame([(k, b.block, words[own].tobytes(), _bytes(counts[own]))
+                yield pd.DataFrame([(k, b.block, _bytes(words[own]), _bytes(counts[own]))
                                     for k in range(buckets) if len(own := order[at[k]:at[k + 1]])],
                                    columns=["bucket", "block", "words", "counts"])
     return lists
@@ -153,12 +158,13 @@ def _word_lists(buckets: int):
 
 def _answer_words(buckets: int):
     def answer(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
-        words = np.concatenate([np.frombuffer(w, "<u8") for w in lists["words"]])
+        parts = [_longs(w) for w in lists["words"]]
+        words = np.concatenate(parts)
         distinct, where = np.unique(words, return_inverse=True)
         counts = np.zeros(len(distinct), np.int64)
         np.add.at(counts, where, np.concatenate([_longs(c) for c in lists["counts"]]))
         ids = np.where(counts > 0, np.arange(len(distinct)) * buckets + key[0] + FIRST_WORD, UNKNOWN)
-        ends = np.cumsum([len(w) // 8 for w in lists["words"]])
+        ends = np.cumsum([len(part) for part in parts])
         return pd.DataFrame({
             "bucket": key[0], "block": lists["block"],
             "ids": [_bytes(ids[w]) for w in np.split(where, ends[:-1])],
@@ -173,12 +179,12 @@ class _Block:
     def __init__(self, row, buckets: int) -> None:
         self.lengths = _longs(row.lengths)
         self.trained = np.frombuffer(row.trained, bool)
-        self.codes = np.frombuffer(row.codes, "<u4")
-        order, _ = _by_bucket(np.frombuffer(row.words, "<u8"), buckets)
+        self.codes = _longs(row.codes)
+        order, _ = _by_bucket(_longs(row.words), buckets)
         self.ids, self.counts = (_put_back(row.word_answers, f, order) for f in ("ids", "counts"))
         self.starts = np.cumsum(self.lengths) - self.lengths
         # Code 0 as a history is the begin: no word follows the end of a text.
-        before = np.concatenate([self.codes[:1] * 0, self.codes[:-1]]).astype(np.int64)
+        before = np.concatenate([self.codes[:1] * 0, self.codes[:-1]])
         before[self.starts] = len(self.ids)
         pairs, self.pair_of_token = np.unique(before << 32 | self.codes, return_inverse=True)
         self.histories = np.append(self.ids, BEGIN)[pairs >> 32]
@@ -201,8 +207,10 @@ def _pair_lists(buckets: int):
 
 def _answer_pairs(unigrams: Unigrams):
     def answer(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
-        history, word, word_count, count = (np.concatenate([_longs(v) for v in lists[c]])
-                                            for c in ("histories", "words", "word_counts", "counts"))
+        parts = [_longs(c) for c in lists["counts"]]
+        count = np.concatenate(parts)
+        history, word, word_count = (np.concatenate([_longs(v) for v in lists[c]])
+                                     for c in ("histories", "words", "word_counts"))
         order = np.lexsort((word, history))
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(history[order]) != 0) | (np.diff(word[order]) != 0)
@@ -220,11 +228,11 @@ def _answer_pairs(unigrams: Unigrams):
                           np.bincount(history_of, np.where(seen, unigrams(word_count[order][first]), 0.0),
                                       len(known)).view(np.int64)], 1)
         answers, at = [], 0
-        for n in (len(c) // 8 for c in lists["counts"]):
-            own = pair[at:at + n]
+        for part in parts:
+            own = pair[at:at + len(part)]
             asked = np.unique(history_of[own])
-            answers.append((_bytes(counts[own]), _bytes(np.column_stack([known[asked], facts[asked]]))))
-            at += n
+            answers.append((_bytes(counts[own]), _bytes(np.column_stack([known[asked], facts[asked]]).T.ravel())))
+            at += len(part)
         return pd.DataFrame({"bucket": key[0], "block": lists["block"], "counts": [c for c, _ in answers],
                              "history": [h for _, h in answers],
                              "tally": [tally(np.where(known[history_of] == UNKNOWN, 0, counts))]
@@ -248,7 +256,7 @@ def _score(buckets: int, unigrams: Unigrams, kept: np.ndarray):
             for row in batch.itertuples():
                 b = _Block(row, buckets)
                 counts = _put_back(row.pair_answers, "counts", b.order)
-                facts = np.concatenate([_longs(a["history"]).reshape(-1, DISCOUNTED + 3) for a in row.pair_answers])
+                facts = np.concatenate([_longs(a["history"]).reshape(DISCOUNTED + 3, -1).T for a in row.pair_answers])
                 facts = facts[np.argsort(facts[:, 0])]
                 facts = facts[np.searchsorted(facts[:, 0], b.histories)]
                 unknown = b.histories == UNKNOWN
