@@ -41,7 +41,8 @@ BLOCK_WORDS = 1_500_000
 
 UNKNOWN, BEGIN, FIRST_WORD = 0, 1, 2  # word ids; BEGIN is the history of a text's first word
 
-BLOCKS = "block string, doc_ids array<long>, trained binary, lengths binary, codes binary, words binary, counts binary"
+BLOCKS = ("block string, doc_ids array<long>, trained binary, lengths binary, codes binary, places binary, "
+          "words binary, counts binary")
 WORD_LISTS = "bucket int, block string, words binary, counts binary"
 WORD_ANSWERS = "bucket int, block string, ids binary, counts binary, tally array<long>"
 PAIR_LISTS = "bucket int, block string, histories binary, words binary, word_counts binary, counts binary"
@@ -100,36 +101,6 @@ class Unigrams:
         return np.where(counts > 0, discounted(counts, self.kept) / self.total, self.unknown)
 
 
-def make_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents (doc_id, trained, text) as rows of BLOCKS."""
-    def closed() -> pd.DataFrame:
-        lengths = np.array([len(d) for d in docs], np.int64)
-        codes = np.concatenate(docs)
-        counts = np.bincount(codes[np.repeat(trained, lengths)], minlength=len(numbers))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
-        return pd.DataFrame([(uuid.uuid4().hex, ids, np.array(trained).tobytes(), _bytes(lengths),
-                              _bytes(codes), _bytes(hashes.view(np.int64)), _bytes(counts))],
-                            columns=[c.split()[0] for c in BLOCKS.split(", ")])
-
-    ids, trained, docs, size = [], [], [], 0
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    for batch in batches:
-        for doc_id, learn, text in zip(batch["doc_id"].astype("Int64"), batch["trained"], batch["text"]):
-            words = text.encode("utf-8", "replace").lower().split()
-            words.append(b"")  # the end of the text
-            ids.append(None if doc_id is pd.NA else int(doc_id))
-            trained.append(bool(learn))
-            docs.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
-            size += len(words)
-            if size >= BLOCK_WORDS:
-                yield closed()
-                ids, trained, docs, size = [], [], [], 0
-                numbers.clear()
-    if docs:
-        yield closed()
-
-
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts keys of a bucket together, and where each bucket starts."""
     bucket = keys % buckets
@@ -137,6 +108,40 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
+def _make_blocks(buckets: int):
+    """Documents (doc_id, trained, text) to rows of BLOCKS. The words' hashes and
+    counts are in bucket order; ``places`` has the number of each in ``codes``."""
+    def closed(ids: list, trained: list, docs: list, numbers: dict) -> pd.DataFrame:
+        lengths = np.array([len(d) for d in docs], np.int64)
+        codes = np.concatenate(docs)
+        counts = np.bincount(codes[np.repeat(trained, lengths)], minlength=len(numbers))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers)).view(np.int64)
+        places, _ = _by_bucket(hashes, buckets)
+        return pd.DataFrame([(uuid.uuid4().hex, ids, np.array(trained).tobytes(), _bytes(lengths), _bytes(codes),
+                              _bytes(places), _bytes(hashes[places]), _bytes(counts[places]))],
+                            columns=["block", "doc_ids", "trained", "lengths", "codes", "places", "words", "counts"])
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, trained, docs, size = [], [], [], 0
+        numbers: defaultdict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        for batch in batches:
+            for doc_id, learn, text in zip(batch["doc_id"].astype("Int64"), batch["trained"], batch["text"]):
+                words = text.encode("utf-8", "replace").lower().split()
+                words.append(b"")  # the end of the text
+                ids.append(None if doc_id is pd.NA else int(doc_id))
+                trained.append(bool(learn))
+                docs.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+                size += len(words)
+                if size >= BLOCK_WORDS:
+                    yield closed(ids, trained, docs, numbers)
+                    ids, trained, docs, size = [], [], [], 0
+                    numbers.clear()
+        if docs:
+            yield closed(ids, trained, docs, numbers)
+    return blocks
+
+
 def _put_back(answers: list, field: str, order: np.ndarray) -> np.ndarray:
     """The values of all buckets' answers, in the order in which the block asked."""
     out = np.empty(len(order), np.int64)
@@ -149,9 +154,9 @@ def _word_lists(buckets: int):
         for batch in batches:
             for b in batch.itertuples():
                 words, counts = _longs(b.words), _longs(b.counts)
-                order, at = _by_bucket(words, buckets)
-                yield pd.DataFrame([(k, b.block, _bytes(words[own]), _bytes(counts[own]))
-                                    for k in range(buckets) if len(own := order[at[k]:at[k + 1]])],
+                at = np.searchsorted(words % buckets, np.arange(buckets + 1))
+                yield pd.DataFrame([(k, b.block, _bytes(words[at[k]:at[k + 1]]), _bytes(counts[at[k]:at[k + 1]]))
+                                    for k in range(buckets) if at[k] < at[k + 1]],
                                    columns=["bucket", "block", "words", "counts"])
     return lists
 
@@ -180,8 +185,8 @@ class _Block:
         self.lengths = _longs(row.lengths)
         self.trained = np.frombuffer(row.trained, bool)
         self.codes = _longs(row.codes)
-        order, _ = _by_bucket(_longs(row.words), buckets)
-        self.ids, self.counts = (_put_back(row.word_answers, f, order) for f in ("ids", "counts"))
+        places = _longs(row.places)
+        self.ids, self.counts = (_put_back(row.word_answers, f, places) for f in ("ids", "counts"))
         self.starts = np.cumsum(self.lengths) - self.lengths
         # Code 0 as a history is the begin: no word follows the end of a text.
         before = np.concatenate([self.codes[:1] * 0, self.codes[:-1]])
@@ -297,12 +302,12 @@ def score_documents(docs: DataFrame, trained: F.Column) -> DataFrame:
     spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "language-model")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = _stored(docs.select("doc_id", F.coalesce(trained, F.lit(False)).alias("trained"),
-                                 F.coalesce("text", F.lit("")).alias("text")).mapInPandas(make_blocks, BLOCKS),
+                                 F.coalesce("text", F.lit("")).alias("text")).mapInPandas(_make_blocks(buckets), BLOCKS),
                      f"{path}/blocks")
     words = _stored(blocks.select("block", "words", "counts").mapInPandas(_word_lists(buckets), WORD_LISTS)
                     .groupBy("bucket").applyInPandas(_answer_words(buckets), WORD_ANSWERS), f"{path}/words")
     unigrams = Unigrams(_totals(words))
-    known = blocks.drop("counts").join(
+    known = blocks.drop("words", "counts").join(
         words.groupBy("block").agg(F.collect_list(F.struct("bucket", "ids", "counts")).alias("word_answers")), "block")
     bigrams = _stored(known.mapInPandas(_pair_lists(buckets), PAIR_LISTS)
                       .groupBy("bucket").applyInPandas(_answer_pairs(unigrams), PAIR_ANSWERS), f"{path}/bigrams")
