@@ -18,6 +18,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,9 +43,10 @@ CHUNK_IDS = 1 << 17
 CHUNK_SCHEMA = ("part int, chunk_start long, n_ids long, doc_ids array<long>, doc_lengths array<long>, "
                 "words binary, block_offsets binary, wide_ids binary")
 
-#: Pieces of text between blanks whose ids a task remembers.
-CACHED_PIECES = 400_000
-TEXTS_PER_CALL = 64
+#: Pieces of text between blanks whose ids a task remembers: the newest ones,
+#: and as many from before that.
+CACHED_PIECES = 600_000
+TEXTS_PER_CALL = 128
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,14 +54,18 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(ids)
     at = np.arange(n)
     block_end = np.minimum((at // BLOCK_IDS + 1) * BLOCK_IDS, n)
-    selector, widest = np.zeros(n, np.int8), int(ids.max(initial=0)).bit_length()
+    # A row per block. A word may reach past its block's end: what is missing there is zero.
+    rows = np.zeros((-(-n // BLOCK_IDS), BLOCK_IDS + COUNTS.max()), ids.dtype)
+    rows[:, :BLOCK_IDS] = np.pad(ids, (0, -n % BLOCK_IDS)).reshape(-1, BLOCK_IDS)
+    selector, widest = np.zeros((len(rows), BLOCK_IDS), np.int8), int(ids.max(initial=0)).bit_length()
     for s in range(len(COUNTS) - 1, 0, -1):  # the fullest word that fits is set last
         if s > 1 and WIDTHS[s - 1] >= widest:
             continue  # then all fit the next, fuller one
-        narrow = ids < np.uint64(1 << int(WIDTHS[s]))
-        limit = np.minimum.accumulate(np.where(narrow, n, at)[::-1])[::-1]
-        # A word may reach past its block's end: what is missing there is zero.
-        selector[narrow & ((limit >= block_end) | (limit - at >= COUNTS[s]))] = s
+        wide = np.cumsum(rows > (1 << int(WIDTHS[s])) - 1, axis=1, dtype=np.int16)
+        fits = wide[:, COUNTS[s] - 1:COUNTS[s] - 1 + BLOCK_IDS].copy()
+        fits[:, 1:] -= wide[:, :BLOCK_IDS - 1]
+        selector[fits == 0] = s
+    selector = selector.ravel()
     # Go through all blocks from word to word side by side.
     next_word, end, starts = at[::BLOCK_IDS], block_end[::BLOCK_IDS], [at[:0]]
     while len(next_word):
@@ -75,8 +81,8 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = np.flatnonzero(chosen == s)
         for k in range(COUNTS[s]):
             inside = rows[starts[rows] + k < block_end[starts[rows]]]
-            words[inside] |= ids[starts[inside] + k] << np.uint64(k * WIDTHS[s])
-    return words, np.searchsorted(starts, at[::BLOCK_IDS]).astype(np.uint32), ids[starts[wide]]
+            words[inside] |= ids[starts[inside] + k].astype(np.uint64) << np.uint64(k * WIDTHS[s])
+    return words, np.searchsorted(starts, at[::BLOCK_IDS]).astype(np.uint32), ids[starts[wide]].astype(np.uint64)
 
 
 def unpack(words: np.ndarray, block_offsets: np.ndarray, wide_ids: np.ndarray, n: int) -> np.ndarray:
@@ -95,7 +101,17 @@ def unpack(words: np.ndarray, block_offsets: np.ndarray, wide_ids: np.ndarray, n
     return ids[:n]
 
 
-class Pieces(dict):
+def split_mark(piece: str) -> tuple[str, str]:
+    """The word, and the full stop or comma after it. The vocabulary ignores
+    case and keeps letters and punctuation apart, so ``Word,`` has the ids of
+    ``word`` and then those of the comma. Said of ASCII only, where that is plain."""
+    if not piece.isascii():
+        return piece, ""
+    word = piece.lower()
+    return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
+
+
+class Pieces:
     """Ids (little-endian uint32) of the pieces of text between blanks.
 
     The vocabulary drops white space and never joins tokens across it, so a
@@ -103,25 +119,43 @@ class Pieces(dict):
     """
 
     def __init__(self, vocabulary: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.marks = {mark: array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes()
+                      for mark in ("", ".", ",")}
 
     def learn(self, pieces: set[str]) -> None:
-        """Tokenize all pieces not known yet in one call."""
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        new = list(pieces.difference(self))
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = array("I", encoding.ids).tobytes()
+        """Find the ids of pieces not known yet, with one call for new words."""
+        known, earlier = self.known, self.earlier
+        split = {piece: split_mark(piece) for piece in pieces}
+        words = {word for word, _ in split.values()}.difference(known)
+        new = list(words.difference(earlier))
+        known.update((word, earlier[word]) for word in words.difference(new))
+        encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids = array("I", encoding.ids).tobytes()
+        ends = (4 * np.cumsum(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))).tolist()
+        known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        for piece, (word, mark) in split.items():
+            known[piece] = known[word] + self.marks[mark]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; a few texts at a time share one call for what is new."""
         for at in range(0, len(texts), TEXTS_PER_CALL):
+            if len(self.known) > CACHED_PIECES:
+                self.earlier, self.known = self.known, {}
             split = [text.replace("\n", " ").split(" ") for text in texts[at:at + TEXTS_PER_CALL]]
-            self.learn(set().union(*split))
-            for pieces in split:
-                yield np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
+            pieces = list(chain.from_iterable(split))
+            ids = list(map(self.known.get, pieces))
+            new = [i for i, known in enumerate(ids) if known is None]
+            self.learn({pieces[i] for i in new})
+            for i in new:
+                ids[i] = self.known[pieces[i]]
+            start = 0
+            for own in split:
+                yield np.frombuffer(b"".join(ids[start:start + len(own)]), "<u4")
+                start += len(own)
 
 
 @lru_cache(maxsize=1)
@@ -152,7 +186,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         size = 0
 
         def closed() -> pd.DataFrame:
-            words, offsets, wide = pack(np.concatenate(held).astype(np.uint64))
+            words, offsets, wide = pack(np.concatenate(held))
             return pd.DataFrame([(part, start, size, doc_ids, [len(h) for h in held], words.astype("<u8").tobytes(),
                                   offsets.astype("<u4").tobytes(), wide.astype("<u8").tobytes())],
                                 columns=[c.split()[0] for c in CHUNK_SCHEMA.split(", ")])
