@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
 
-import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -31,80 +31,89 @@ from playmart.session import read_table
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces a task remembers, and the longest piece worth remembering.
-CACHED_PIECES, CACHED_LENGTH = 200_000, 64
+#: Encoded pieces a task remembers: the newest ones, and as many from before
+#: that; and the longest piece worth remembering.
+CACHED_PIECES, CACHED_LENGTH = 500_000, 64
+
+
+_BIT = [1 << i for i in range(256)]
 
 
 class RankQueue:
     """Positions by rank: ``pop`` gives the leftmost position of the lowest rank."""
 
+    __slots__ = ("buckets", "words", "used")
+
     def __init__(self) -> None:
         self.buckets: dict[int, list[int]] = {}
         self.words: dict[int, int] = {}  # 256 ranks each, a bit per bucket in use
         self.used = 0  # a bit per word in use
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
+        if rank in self.buckets:
+            heappush(self.buckets[rank], position)
             return
         self.buckets[rank] = [position]
         word = rank >> 8
-        self.words[word] = self.words.get(word, 0) | 1 << (rank & 255)
-        self.used |= 1 << word
+        if word in self.words:
+            self.words[word] |= _BIT[rank & 255]
+        else:
+            self.words[word] = _BIT[rank & 255]
+            self.used |= 1 << word
 
     def pop(self) -> tuple[int, int]:
         word = (self.used & -self.used).bit_length() - 1
         bits = self.words[word]
         rank = word << 8 | (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bits &= bits - 1
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        bits &= bits - 1
+        if bits:
             self.words[word] = bits
-            if not bits:
-                self.used &= self.used - 1
-        return rank, position
-
-    def __bool__(self) -> bool:
-        return self.used != 0
+        else:
+            del self.words[word]
+            self.used &= self.used - 1
+        return rank, bucket[0]
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one piece."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
+    n, rank_of = len(piece), ranks.get
     # Token at i covers piece[i:after[i]]; before[i] is where the token left of it starts.
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    joined: list[int | None] = [None] * n  # rank of the token at i joined with the next
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    # Rank of the token at i joined with the next one.
+    joined = [*map(rank_of, map(piece.__getitem__, map(slice, range(n - 1), range(2, n + 1)))), None]
+    ids = [ranks[piece[i:i + 1]] for i in range(n)]
     queue = RankQueue()
-
-    def offer(left: int, end: int) -> None:
-        rank = joined[left] = ranks.get(piece[left:end])
+    for i, rank in enumerate(joined):
         if rank is not None:
-            queue.push(rank, left)
-
-    for i in range(n - 1):
-        offer(i, i + 2)
-    while queue:
+            queue.push(rank, i)
+    while queue.used:
         rank, i = queue.pop()
         if joined[i] != rank:
             continue  # one of the two tokens has been merged since
-        gone = after[i]
+        ids[i], gone = rank, after[i]
         end = after[i] = after[gone]
         joined[gone] = joined[i] = None
         if end < n:
             before[end] = i
-            offer(i, after[end])
-        if before[i] >= 0:
-            offer(before[i], end)
-    ids, i = [], 0
+            rank = joined[i] = rank_of(piece[i:after[end]])
+            if rank is not None:
+                queue.push(rank, i)
+        left = before[i]
+        if left >= 0:
+            rank = joined[left] = rank_of(piece[left:end])
+            if rank is not None:
+                queue.push(rank, left)
+    merged, i = [], 0
     while i < n:
-        ids.append(ranks[piece[i:after[i]]])
+        merged.append(ids[i])
         i = after[i]
-    return ids
+    return merged
 
 
 class Codec(dict):
@@ -112,15 +121,21 @@ class Codec(dict):
 
     def __init__(self, rank_file: bytes, pattern: str = PATTERN) -> None:
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         pairs = [line.split() for line in rank_file.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
         self.pieces = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge_piece(piece.encode("utf-8"), self.ranks), "<u4").tobytes()
+        ids = self.earlier.get(piece)
+        if ids is None:
+            ids = array("I", merge_piece(piece.encode("utf-8"), self.ranks)).tobytes()
         if len(piece) <= CACHED_LENGTH:
             if len(self) >= CACHED_PIECES:
+                self.earlier = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -130,7 +145,7 @@ class Codec(dict):
         return b"".join(map(self.__getitem__, self.pieces.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join(map(self.tokens.__getitem__, array("I", ids)))
 
 
 @lru_cache(maxsize=2)
