@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from playmart.session import read_table
 
 #: Most labelled documents used for training (as an expected number).
-SAMPLE_ROWS = 9000
+SAMPLE_ROWS = 7500
 FOLDS = 3
 #: A word enters the model if this many training documents contain it.
 MIN_DOCUMENTS = 5
-PENALTY = 5e-5
+PENALTY = 1e-4
 THRESHOLD = 0.5
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -106,23 +106,27 @@ def fit_sparse(rows: _Rows, earlier: np.ndarray, target: np.ndarray, penalty: fl
     return w, e
 
 
-def fit_chain(labelled: DataFrame, categories: list[str], sample_rows: int = SAMPLE_ROWS) -> list[ChainLink]:
-    """A classifier per category, in order. ``labelled`` has text and a 0/1
-    column per category; rows with a null label are left out. No rows give an
-    empty chain."""
-    usable = labelled.select("text", *categories).dropna(subset=categories)
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
+              sample_rows: int = SAMPLE_ROWS) -> list[ChainLink]:
+    """A classifier per category, in order. ``docs`` has doc_id and text,
+    ``labels`` doc_id and a 0/1 column per category; rows with a null id or
+    label are left out. No labelled documents give an empty chain."""
+    usable = labels.select("doc_id", *categories).dropna()
     # Every combination of labels gives about as many rows, so rare ones are learned.
     key = F.concat_ws(",", *[F.col(c).cast("string") for c in categories])
     sizes = {r["key"]: r["count"] for r in usable.groupBy(key.alias("key")).count().collect()}
     if not sizes:
         return []
     share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, sample_rows / len(sizes) / n))])
+    # The sampled labels are few by construction, so they go to the texts.
+    drawn = F.broadcast(usable.where(F.rand(seed=13) < share[key]))
 
     @F.pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(words_of(t)))
 
-    sample = usable.where(F.rand(seed=13) < share[key]).select(*categories, words("text").alias("words")).toPandas()
+    sample = (docs.select("doc_id", "text").join(drawn, "doc_id")
+              .select(*categories, words("text").alias("words")).toPandas())
     if sample.empty:
         return []
     sample = sample.iloc[np.random.default_rng(3).permutation(len(sample))]
@@ -181,6 +185,6 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = THRES
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select(
         "doc_id", (1 - F.col("quality")).alias("junk"), F.col("toxic"))
-    chain = fit_chain(docs.join(labels, "doc_id"), ["junk", "toxic"])
+    chain = fit_chain(docs, labels, ["junk", "toxic"])
     return (with_probabilities(docs, chain, ["junk", "toxic"]).where(F.col("p_toxic") >= threshold)
             .select("doc_id", "p_junk", "p_toxic"))
