@@ -32,7 +32,7 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df.cache()
 
 
-class _BucketedCopy:
+class BucketedCopy:
     """A table of ``df`` bucketed on ``key``, managed by a scratch database
     whose folder is new and below the shared folder; ``drop`` drops both,
     which removes their files."""
@@ -121,7 +121,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         return nodes.withColumn("rank", F.lit(0.0))
     tolerance = relative_accuracy * (1.0 - damping) ** 2 / (damping * n)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    stored = _BucketedCopy(edges.join(out_weight, "src")
+    stored = BucketedCopy(edges.join(out_weight, "src")
                            .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")),
                            "src", "pagerank-edges")
     try:

@@ -146,19 +146,19 @@ def test_graph_jobs_remove_their_edge_tables(spark):
                                   "src string, dst string, weight double")
     vertices = edges.selectExpr("src AS id").union(edges.selectExpr("dst AS id"))
     made = []
-    real = graph._BucketedCopy
+    real = graph.BucketedCopy
 
     class Recording(real):
         def __init__(self, *args, **kwargs):
             super().__init__(*args, **kwargs)
             made.append((self.name, self.path))
 
-    graph._BucketedCopy = Recording
+    graph.BucketedCopy = Recording
     try:
         comps = {r.id: r.component for r in graph.connected_components(vertices, edges).collect()}
         ranks = {r.id: r.rank for r in graph.pagerank(vertices, edges).collect()}
     finally:
-        graph._BucketedCopy = real
+        graph.BucketedCopy = real
     assert comps == {"a": "a", "b": "a", "c": "a", "d": "d"}
     assert sum(ranks.values()) == pytest.approx(1.0)
     assert len(made) == 2
