@@ -17,12 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.graph import BucketedCopy
 from playmart.session import read_table, shared_dir
 
 DAMPING = 0.85
 #: Rounds stop once what is left to spread can change no score by more than this share.
 TOLERANCE = 0.01
-#: A host is blocked from this much distrust per page on.
+#: A host is blocked from as much distrust on as an unlinked host has with this
+#: share of its pages blocked by rules.
 BLOCK_SHARE = 0.5
 
 
@@ -64,20 +66,21 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """(src, dst, weight) between different hosts, from ``pages`` (host, html).
 
     An edge weighs as many pages as link across it. A host and its parent
-    domain (two labels at least) also count as linked once both ways: they
-    mostly have one owner.
+    domain (two labels at least) mostly have one owner and also count as linked
+    both ways, by as many pages as the host has.
     """
     targets = F.array_distinct(F.transform(
         F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""), F.lit(1)),
         lambda t: F.translate(t, _UPPER, _LOWER)))
     links = (pages.where("host <> ''").select(F.col("host").alias("src"), F.explode(targets).alias("dst"))
              .where("src <> dst").groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight")))
-    hosts = pages.select("host").where("host <> ''").distinct().unionByName(links.select(F.col("dst").alias("host")))
-    parents = (hosts.distinct().select("host", F.expr("substring(host, instr(host, '.') + 1)").alias("parent"))
+    hosts = (pages.where("host <> ''").select("host", F.lit(1.0).alias("pages"))
+             .unionByName(links.select(F.col("dst").alias("host"), F.lit(0.0).alias("pages")))
+             .groupBy("host").agg(F.greatest(F.sum("pages"), F.lit(1.0)).alias("weight")))
+    parents = (hosts.select("host", F.expr("substring(host, instr(host, '.') + 1)").alias("parent"), "weight")
                .where("instr(host, '.') > 0 and instr(parent, '.') > 0"))
-    family = (parents.select(F.col("host").alias("src"), F.col("parent").alias("dst"))
-              .unionByName(parents.select(F.col("parent").alias("src"), F.col("host").alias("dst")))
-              .withColumn("weight", F.lit(1.0)))
+    family = (parents.select(F.col("host").alias("src"), F.col("parent").alias("dst"), "weight")
+              .unionByName(parents.select(F.col("parent").alias("src"), F.col("host").alias("dst"), "weight")))
     return links.unionByName(family).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
@@ -89,27 +92,37 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, toleran
     the edges, so after k rounds the rest is below damping ** k of the seeds;
     rounds go on until it is below ``tolerance``.
     """
-    shared_dir(seeds.sparkSession)
+    # One column for both keys: edges are stored bucketed on it and stay in place.
+    def node(host: str) -> F.Column:
+        return F.concat_ws(" ", "kind", host)
+
     total = edges.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
-    shares = (edges.join(total, ["kind", "src"])
-              .select("kind", "src", "dst", (F.col("weight") / F.col("total")).alias("share"))
-              .checkpoint(eager=True))
+    shares = edges.join(total, ["kind", "src"]).select(
+        node("src").alias("node"), node("dst").alias("next"), (F.col("weight") / F.col("total")).alias("share"))
+    # A link from every host to itself, without a share, carries its score on.
+    hosts = (shares.select(F.explode(F.array("node", "next")).alias("node"))
+             .unionByName(seeds.select(node("host").alias("node"))).distinct())
+    stored = BucketedCopy(shares.unionByName(hosts.select("node", F.col("node").alias("next"),
+                                                          F.lit(None).cast("double").alias("share"))),
+                          "node", "host-edges")
     # Per host: the score so far, and what arrived last round and moves on now.
-    state = seeds.select("host", "kind", (F.col("score") * (1 - damping)).alias("score"),
+    state = seeds.select(node("host").alias("node"), (F.col("score") * (1 - damping)).alias("score"),
                          F.col("score").alias("moving"))
-    left, rounds = 1.0, 0
-    while left > tolerance:
-        moved = (state.where("moving > 0").select(F.col("host").alias("src"), "kind", "moving")
-                 .join(shares, ["kind", "src"])
-                 .select(F.col("dst").alias("host"), "kind",
-                         (F.col("moving") * F.col("share") * damping).alias("moving")))
-        state = (state.select("host", "kind", "score", F.lit(0.0).alias("moving"))
-                 .unionByName(moved.select("host", "kind", (F.col("moving") * (1 - damping)).alias("score"), "moving"))
-                 .groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("moving").alias("moving")))
-        left, rounds = left * damping, rounds + 1
-        if rounds % 3 == 0:  # keep the plan short
-            state = state.checkpoint(eager=True)
-    return state.select("host", "kind", "score")
+    arrived = F.coalesce(F.col("moving") * F.col("share") * damping, F.lit(0.0))
+    try:
+        left, rounds = 1.0, 0
+        while left > tolerance:
+            state = (state.join(stored.df, "node").select(
+                F.col("next").alias("node"), arrived.alias("moving"),
+                F.when(F.col("share").isNull(), F.col("score")).otherwise(arrived * (1 - damping)).alias("score"))
+                .groupBy("node").agg(F.sum("score").alias("score"), F.sum("moving").alias("moving")))
+            left, rounds = left * damping, rounds + 1
+            if rounds % 5 == 0 or left <= tolerance:  # keep the plan short, and need no edges after the last round
+                state = state.checkpoint(eager=True)
+    finally:
+        stored.drop()
+    return state.select(F.expr("substring(node, instr(node, ' ') + 1)").alias("host"),
+                        F.substring_index("node", " ", 1).alias("kind"), "score")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, block_share: float = BLOCK_SHARE) -> DataFrame:
@@ -120,6 +133,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, block_share: float =
     rule and is allowed, as are hosts that neither trust nor distrust reaches.
     Null html has no links. Repeated pages count as pages of their host.
     """
+    shared_dir(pages.sparkSession)
     judged = with_rule(with_host_and_path(pages), rules)
     hosts = judged.where("host <> ''").groupBy("host").agg(
         F.count("*").alias("pages"), F.count_if(F.col("rule_verdict") == "allow").alias("trust"),
@@ -134,10 +148,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, block_share: float =
     scores = spread(seeds, both_ways).groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score"))).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score"))).alias("distrust"))
-    # Scores are in pages: a host's own seeds are the pages its rules judged.
+    # Seeds are pages, of which a host without links keeps the share 1 - DAMPING.
     blocked = (scores.join(hosts.select("host", "pages"), "host")
                .where((F.col("distrust") > F.coalesce("trust", F.lit(0.0)))
-                      & (F.col("distrust") >= block_share * F.col("pages")))
+                      & (F.col("distrust") >= block_share * (1 - DAMPING) * F.col("pages")))
                .select(F.col("host").alias("_blocked_host")))
     return (judged.join(blocked, F.col("host") == F.col("_blocked_host"), "left")
             .withColumn("verdict", F.coalesce("rule_verdict", F.when(F.col("_blocked_host").isNotNull(), "block"),
