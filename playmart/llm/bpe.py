@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import in_short_batches
 from playmart.session import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -33,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Encoded pieces a task remembers: the newest ones, and as many from before
 #: that; and the longest piece worth remembering.
-CACHED_PIECES, CACHED_LENGTH = 500_000, 64
+CACHED_PIECES, CACHED_LENGTH = 300_000, 64
 
 
 _BIT = [1 << i for i in range(256)]
@@ -169,7 +170,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = PATTERN) -> D
     def encode(texts: pd.Series) -> pd.Series:
         return texts.fillna("").map(_codec(shared.value, pattern).encode)
 
-    return (docs.withColumn("token_ids", encode("text"))
+    return (in_short_batches(docs).withColumn("token_ids", encode("text"))
             .withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")))
 
 

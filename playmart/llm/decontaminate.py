@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import in_short_batches
 from playmart.session import read_table
 
 SIMILARITY = 0.8
@@ -241,7 +242,7 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: fl
         return search("text")
 
     found = [matches(index) for index in benchmark_blocks(benchmark, block_chars, similarity, recall)]
-    return docs.withColumn("benchmark_matches", reduce(F.concat, found) if found else
+    return in_short_batches(docs).withColumn("benchmark_matches", reduce(F.concat, found) if found else
                            F.array().cast(MATCHES))
 
 

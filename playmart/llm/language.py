@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import in_short_batches
 from playmart.session import read_table
 
 DIMENSIONS = 2048
@@ -151,7 +152,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             out.iloc[rows, 2] = order[:, -1] - second < AMBIGUOUS_LEAD
         return out
 
-    return (docs.withColumn("_language", predict("text"))
+    return (in_short_batches(docs).withColumn("_language", predict("text"))
             .withColumns({c: F.col(f"_language.{c}") for c in ("lang_pred", "score", "ambiguous")})
             .drop("_language"))
 

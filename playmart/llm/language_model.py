@@ -32,6 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import in_short_batches
 from playmart.session import fresh_dir, read_table
 
 #: Counts up to this one are discounted.
@@ -301,7 +302,7 @@ def score_documents(docs: DataFrame, trained: F.Column) -> DataFrame:
     """
     spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "language-model")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _stored(docs.select("doc_id", F.coalesce(trained, F.lit(False)).alias("trained"),
+    blocks = _stored(in_short_batches(docs).select("doc_id", F.coalesce(trained, F.lit(False)).alias("trained"),
                                  F.coalesce("text", F.lit("")).alias("text")).mapInPandas(_make_blocks(buckets), BLOCKS),
                      f"{path}/blocks")
     words = _stored(blocks.select("block", "words", "counts").mapInPandas(_word_lists(buckets), WORD_LISTS)

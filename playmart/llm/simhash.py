@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components
+from playmart.llm.batches import in_short_batches
 from playmart.session import read_table, shared_dir
 
 SHINGLE_WORDS = 4
@@ -72,7 +73,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.withColumn("simhash", simhash("text"))
+    return in_short_batches(docs).withColumn("simhash", simhash("text"))
 
 
 def unary_counts(bits: np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from playmart.llm.batches import in_short_batches
 from playmart.session import fresh_dir, read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -202,7 +203,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         if held:
             yield closed()
 
-    (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    (in_short_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInPandas(chunks, CHUNK_SCHEMA).write.parquet(path))
 

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.batches import in_short_batches
 from playmart.session import read_table
 
 #: Most labelled documents used for training (as an expected number).
@@ -175,7 +176,7 @@ def with_probabilities(docs: DataFrame, chain: list[ChainLink], categories: list
             out.append(known)
         return pd.DataFrame(out, columns=names, index=texts.index, dtype="float64")
 
-    return (docs.withColumn("_chain", predict("text"))
+    return (in_short_batches(docs).withColumn("_chain", predict("text"))
             .withColumns({n: F.col("_chain")[n] for n in names}).drop("_chain"))
 
 
