@@ -83,8 +83,9 @@ def repeated_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     key costs one partial row per task before the shuffle."""
     k = F.col(key)
     dtype = dict(df.dtypes)[key]
-    text = F.date_format(k, "yyyy-MM-dd HH:mm:ss") if dtype.startswith("timestamp") \
-        else k.cast("string")
+    # Formatting a zoneless time would pass it through the session's zone.
+    text = (F.substring(k.cast("string"), 1, 19) if dtype == "timestamp_ntz"
+            else F.date_format(k, "yyyy-MM-dd HH:mm:ss") if dtype == "timestamp" else k.cast("string"))
     return (df.where(k.isNotNull())
             .groupBy(text.alias("key_value")).agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1)

@@ -77,12 +77,13 @@ def with_two_previous(df: DataFrame, keys: list[str], ts: str, order: list[str],
 def running_count(df: DataFrame, keys: list[str], ts: str, order: list[str], flag: str,
                   out: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` true from the key's first
-    row up to and including this one, in ``order``. The running count inside
+    row up to and including this one, in ``order``; rows equal in ``order`` have
+    the same number. The running count inside
     a bucket comes from a window per (key, bucket); the count of earlier
     buckets comes from per-bucket totals summed over a small table."""
     b = df if BUCKET in df.columns else _bucketed(df, ts, bucket_ms)
     within = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     flag_int = F.col(flag).cast("long")
     local = b.withColumn("__local", F.sum(flag_int).over(within))
     totals = b.groupBy(*keys, BUCKET).agg(F.sum(flag_int).alias("__n"))

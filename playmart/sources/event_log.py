@@ -23,7 +23,13 @@ from playmart.functions.text import nullif_blank, utf8_bytes
 from playmart.functions.time import utc_date_of_ms
 from playmart.operators.constraints import guarded
 from playmart.operators.partitioning import spread_for_cpu
-from playmart.sources.json_text import split_objects, value_text
+from playmart.sources.json_text import (
+    enclosed_text,
+    is_one_object,
+    parse_enclosed,
+    split_objects,
+    to_number,
+)
 
 NUMERIC = {"int", "bigint", "double", "smallint"}
 
@@ -51,15 +57,15 @@ def _parse_stages(lines: DataFrame, paths: list[str], spec: specs.TableSpec,
     projection so every object is parsed once and every value read once
     (expressions inside lambdas are not shared between uses)."""
     step1 = lines.select(*keep, F.transform(split_objects(F.col("body")), lambda p: F.struct(
-        p.alias("text"), F.try_parse_json(p).alias("v"))).alias("objs"))
+        p.alias("text"), parse_enclosed(p).alias("v"))).alias("objs"))
     step2 = step1.select(*keep, F.transform("objs", lambda o: F.struct(
-        (~(o["text"].startswith("{") & o["text"].endswith("}")) | o["v"].isNull()).alias("malformed"),
-        *[value_text(o["v"], p).alias(c.name) for c, p in zip(spec.columns, paths)],
+        (~is_one_object(o["text"], o["v"])).alias("malformed"),
+        *[enclosed_text(o["v"], p).alias(c.name) for c, p in zip(spec.columns, paths)],
     )).alias("objs"))
 
     def faults(o: Column) -> Column:
         bad = _any([nullif_blank(o[c.name]).isNotNull()
-                    & nullif_blank(o[c.name]).try_cast(c.type).isNull()
+                    & to_number(nullif_blank(o[c.name]), c.type).isNull()
                     for c in spec.columns if c.type in NUMERIC])
         wide = _any([F.coalesce(utf8_bytes(o[c.name]) > c.width, F.lit(False))
                      for c in spec.columns if c.type == "string" and c.width is not None])
@@ -73,7 +79,7 @@ def _typed(obj: str, spec: specs.TableSpec) -> list[Column]:
     out = []
     for c in spec.columns:
         raw = F.col(f"{obj}.{c.name}")
-        value = nullif_blank(raw).try_cast(c.type) if c.type in NUMERIC else raw
+        value = to_number(nullif_blank(raw), c.type) if c.type in NUMERIC else raw
         out.append(value.alias(c.name))
     return out
 
@@ -116,12 +122,12 @@ def _strict_columns(paths: list[str], spec: specs.TableSpec, where: Column) -> l
     on a value that does not convert to its type."""
     out = []
     for c, p in zip(spec.columns, paths):
-        raw = value_text(F.col("v"), p)
+        raw = enclosed_text(F.col("v"), p)
         if c.type in NUMERIC:
             text = nullif_blank(raw)
-            value = F.when(text.isNotNull() & text.try_cast(c.type).isNull(), F.raise_error(
+            value = F.when(text.isNotNull() & to_number(text, c.type).isNull(), F.raise_error(
                 F.concat(F.lit(f"value of the wrong type for {c.name} in "), where))
-            ).otherwise(text.try_cast(c.type))
+            ).otherwise(to_number(text, c.type))
         else:
             value = raw
         out.append(value.alias(c.name))
@@ -142,10 +148,10 @@ def _strict_rows(log_lines: DataFrame, paths: list[str], spec: specs.TableSpec,
     objs = object_rows(log_lines, ["path", "line_no", *[k for k in keep if k not in ("path", "line_no")]])
     text = F.col("text")
     where = F.concat(F.col("path"), F.lit(" line "), F.col("line_no").cast("string"))
-    tried = objs.select("*", F.try_parse_json(text).alias("v"))
+    tried = objs.select("*", parse_enclosed(text).alias("v"))
     v = F.col("v")
     parsed = tried.select("*", F.when(
-        ~(text.startswith("{") & text.endswith("}")) | v.isNull(),
+        ~is_one_object(text, v),
         F.raise_error(F.concat(F.lit("malformed JSON in "), where))).otherwise(v).alias("checked"))
     parsed = parsed.drop("v").withColumnRenamed("checked", "v")
     return parsed.select(*keep, *_strict_columns(paths, spec, where))
@@ -182,7 +188,7 @@ def late_objects(log_lines: DataFrame, paths: list[str]) -> DataFrame:
     """Objects filed under a date later than their own UTC day: per
     (file_date, event_date), the objects and the largest lag in ms."""
     rows = load_event_staging_with_path(log_lines, paths)
-    file_date = F.to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})-events", 1))
+    file_date = F.to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
     dated = rows.where(F.col("ts").isNotNull()).select(
         file_date.alias("file_date"), utc_date_of_ms("ts").alias("event_date"), "ts")
     midnight_ms = F.unix_date("file_date").cast("bigint") * F.lit(86_400_000)

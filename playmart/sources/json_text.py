@@ -26,6 +26,9 @@ OBJECT_BOUNDARY = r'\G((?:[^"}]++|"(?:[^"\\]++|\\.)*+"|\}(?!\s*\{))*+\})'
 SEPARATOR = "\u0000"
 
 
+# Stands behind a parsed piece to show where it ends.
+END_MARK = "~end~"
+
 # Characters JSON treats as white space between values.
 JSON_SPACE = " \t\r\n"
 
@@ -46,10 +49,37 @@ def split_objects(text: Column) -> Column:
     return F.filter(chosen, lambda p: p != "")
 
 
-def is_object_text(piece: Column) -> Column:
-    """True when the piece is one well-formed JSON object."""
-    return (piece.startswith("{") & piece.endswith("}")
-            & F.try_parse_json(piece).isNotNull())
+def parse_enclosed(piece: Column) -> Column:
+    """The piece parsed as the first element of an array that ends with a mark.
+
+    The parser ignores whatever follows a complete value, so a piece such as
+    ``{...}}`` or ``{...}, {...}`` would pass on its own. In the array, only a
+    piece that is exactly one value leaves the mark in second place."""
+    return F.try_parse_json(F.concat(F.lit("["), piece, F.lit(f',"{END_MARK}"]')))
+
+
+def is_one_object(piece: Column, enclosed: Column) -> Column:
+    """True when the piece is one well-formed JSON object and nothing else."""
+    return F.coalesce(piece.startswith("{") & piece.endswith("}")
+                      & (F.variant_get(enclosed, "$[1]", "string") == END_MARK)
+                      & F.variant_get(enclosed, "$[2]", "string").isNull(), F.lit(False))
+
+
+def enclosed_text(enclosed: Column, path: str) -> Column:
+    """``value_text`` of a piece parsed with ``parse_enclosed``."""
+    return value_text(enclosed, "$[0]" + path.removeprefix("$"))
+
+
+def to_number(text: Column, kind: str) -> Column:
+    """The text as a number of SQL type ``kind``, NULL if it is none. Integers
+    may be written with an exponent; type suffixes (``12d``) are refused."""
+    plain = F.when(~text.rlike("[a-zA-Z]$"), text)
+    value = plain.try_cast(kind)
+    if kind in ("smallint", "int", "bigint"):
+        exact = plain.try_cast("decimal(38,9)")
+        whole = F.when(exact == F.floor(exact), exact.cast("decimal(38,0)").cast("string"))
+        value = F.coalesce(value, F.when(plain.rlike("[eE]"), whole).try_cast(kind))
+    return value
 
 
 def value_text(obj: Column, path: str) -> Column:

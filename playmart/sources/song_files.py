@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from playmart import specs
 from playmart.functions.text import nullif_blank, truncate_utf8
 from playmart.operators.partitioning import spread_for_cpu
-from playmart.sources.json_text import key_path, split_objects, value_text
+from playmart.sources.json_text import (
+    enclosed_text,
+    is_one_object,
+    key_path,
+    parse_enclosed,
+    split_objects,
+    to_number,
+)
 
 DEFAULT_PREFIX = "song_data/A/A"
 NUMERIC = {"int", "bigint", "double", "smallint"}
@@ -47,12 +54,12 @@ def explode_objects(song_files: DataFrame) -> DataFrame:
 def _converted(obj: Column, spec: specs.TableSpec) -> list[Column]:
     out = []
     for c in spec.columns:
-        raw = value_text(obj, key_path(c.name))
+        raw = enclosed_text(obj, key_path(c.name))
         if c.type in NUMERIC:
             text = nullif_blank(raw)
-            value = F.when(text.isNotNull() & text.try_cast(c.type).isNull(), F.raise_error(
+            value = F.when(text.isNotNull() & to_number(text, c.type).isNull(), F.raise_error(
                 F.concat(F.lit(f"{spec.name}.{c.name}: cannot convert "), text)
-            )).otherwise(text.try_cast(c.type))
+            )).otherwise(to_number(text, c.type))
         elif c.width is not None and spec.truncate_strings:
             value = truncate_utf8(raw, c.width)
         else:
@@ -66,8 +73,9 @@ def load_song_staging(song_files: DataFrame, prefix: str = DEFAULT_PREFIX,
     """Typed staging song rows from every file under ``prefix``."""
     objects = explode_objects(spread_for_cpu(under_prefix(song_files, prefix)))
     obj = F.col("object")
-    parsed = objects.select(
-        F.when(~(obj.startswith("{") & obj.endswith("}")),
-               F.raise_error(F.concat(F.lit("not a JSON object in "), F.col("path"))))
-        .otherwise(F.parse_json(obj)).alias("v"))
+    tried = objects.select("path", "object", parse_enclosed(obj).alias("tried"))
+    parsed = tried.select(
+        F.when(~is_one_object(obj, F.col("tried")),
+               F.raise_error(F.concat(F.lit("malformed JSON: not one object in "), F.col("path"))))
+        .otherwise(F.col("tried")).alias("v"))
     return parsed.select(*_converted(F.col("v"), spec))

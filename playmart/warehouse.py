@@ -21,6 +21,10 @@ from playmart.operators.constraints import guarded
 from playmart.session import fresh_dir
 
 
+#: Steps finished by each run of the ETL job.
+PROGRESS = "_etl_progress"
+
+
 class Warehouse:
     """A catalog database holding the staging and star tables."""
 
@@ -75,8 +79,9 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
 
     def reset(self) -> None:
-        """Drop, then create: seven empty tables."""
+        """Drop, then create: seven empty tables, and no memory of earlier runs."""
         self.drop_tables()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(PROGRESS)}")
         self.create_tables()
 
     # ---------------------------------------------------------------- writes

@@ -161,7 +161,15 @@ def test_graph_jobs_remove_their_edge_tables(spark):
         graph.BucketedCopy = real
     assert comps == {"a": "a", "b": "a", "c": "a", "d": "d"}
     assert sum(ranks.values()) == pytest.approx(1.0)
-    assert len(made) == 2
+    assert len(made) == 1
     for name, path in made:
         assert not spark.catalog.tableExists(name.replace("`", ""))
         assert not os.path.exists(path.removeprefix("file:"))
+
+
+def test_long_chain_is_one_component(spark):
+    from playmart.operators import graph
+
+    edges = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
+    got = graph.connected_components(spark.range(2002), edges)
+    assert {r.component: r["count"] for r in got.groupBy("component").count().collect()} == {0: 2001, 2001: 1}
