@@ -156,3 +156,13 @@ def test_quarantine_job_stores_good_and_bad_lines(spark):
                                                       (3, "malformed")]
     stored_good = wh.table("staging_events").select(*good.columns)
     assert Counter(tuple(r) for r in stored_good.collect()) == Counter(tuple(r) for r in good.collect())
+
+
+def test_etl_loads_again_and_after_a_reset(spark):
+    wh = Warehouse.fresh(spark, "again")
+    wh.create_tables()
+    raw = jobs._raw_inputs(spark, sf_dir("sf0.001"))
+    once = counts(jobs.run_etl(wh, *raw))
+    assert counts(jobs.run_etl(wh, *raw))["staging_events"] == 2 * once["staging_events"] > 0
+    wh.reset()
+    assert counts(jobs.run_etl(wh, *raw)) == once
