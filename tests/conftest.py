@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["listen_events", "catalog_songs", "log_lines", "song_files", "log_paths",
-          "prior_plays"]
+          "prior_plays", "catalog_loads", "log_landings"]
 
 
 def data_root() -> str:
