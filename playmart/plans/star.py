@@ -86,14 +86,18 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     scan without columns, bounds it) is broadcast; a larger one is joined
     with hot songs salted over many tasks (``skew_safe_join``).
     """
+    catalogue = songs.select("title", "artist_name", "song_id", "artist_id").distinct()
+    return matched_plays(events, catalogue, songs).select(*FACT_COLUMNS).distinct()
+
+
+def matched_plays(events: DataFrame, catalogue: DataFrame, songs: DataFrame) -> DataFrame:
+    """Every play beside each row of ``catalogue`` with its title and artist
+    name; ``songs`` is the input that the catalogue was derived from."""
     plays = song_plays(events).select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         "user_id", "level", "session_id", "location", "user_agent", "song", "artist",
     )
-    catalogue = songs.select("title", "artist_name", "song_id", "artist_id").distinct()
-    matched = skew_safe_join(plays, catalogue, ["song", "artist"], ["title", "artist_name"],
-                             small_source=songs)
-    return matched.select(*FACT_COLUMNS).distinct()
+    return skew_safe_join(plays, catalogue, ["song", "artist"], ["title", "artist_name"], small_source=songs)
 
 
 def checked_songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ when the whole job succeeds.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from playmart.operators.constraints import guarded
 from playmart.session import fresh_dir
 
 
-#: Steps finished by each run of the ETL job.
-PROGRESS = "_etl_progress"
+#: How many rows each table held when a run began.
+RUNS = "_runs"
 
 
 class Warehouse:
@@ -81,7 +82,7 @@ class Warehouse:
     def reset(self) -> None:
         """Drop, then create: seven empty tables, and no memory of earlier runs."""
         self.drop_tables()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(PROGRESS)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(RUNS)}")
         self.create_tables()
 
     # ---------------------------------------------------------------- writes
@@ -104,6 +105,18 @@ class Warehouse:
             rows = rows.orderBy(spec.sort_key)
         rows.write.insertInto(self.name(spec.name))
 
+    def rewrite(self, kept: dict[str, DataFrame]) -> None:
+        """Replace tables by the given rows of theirs. All new copies are
+        written before the first old table is dropped with its files, so a
+        write that fails changes nothing."""
+        by_name = {spec.name: spec for spec in specs.ALL_TABLES}
+        for name, rows in kept.items():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(f'{name}_kept')}")
+            self.append(rows, replace(by_name[name], name=f"{name}_kept"), enforce_widths=False)
+        for name in kept:
+            self.spark.sql(f"DROP TABLE {self.name(name)} PURGE")
+            self.spark.sql(f"ALTER TABLE {self.name(f'{name}_kept')} RENAME TO {self.name(name)}")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.name(name))
 
