@@ -43,11 +43,11 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
 
     ``source`` may name the input ``df`` is derived from by filters,
     projections, ``distinct`` and grouping (which never add rows); when a
-    limited count of it (a scan without columns) proves it small, ``df`` is
+    count of it (a scan without columns) proves it small, ``df`` is
     broadcast as it is. Otherwise ``df`` is computed once into the shared
     checkpoint folder and counted."""
-    if source is not None and source.limit(limit + 1).count() <= limit:
+    if source is not None and source.count() <= limit:
         return F.broadcast(df)
     stored = materialize(df)
-    n = stored.limit(limit + 1).count()
+    n = stored.count()
     return F.broadcast(stored) if n <= limit else stored

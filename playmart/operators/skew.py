@@ -63,7 +63,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: list[str],
 
     ``small_source`` may name the input ``small`` is derived from by
     filters, projections and ``distinct`` (which never add rows): when a
-    limited count of that input, a scan without columns, proves it small,
+    count of that input, a scan without columns, proves it small,
     ``small`` is broadcast without being computed first. Otherwise ``small``
     is computed once into the shared checkpoint folder and counted, so the
     size check does not repeat its work. ``broadcast_rows`` defaults to
@@ -71,10 +71,10 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: list[str],
     if broadcast_rows is None:
         broadcast_rows = BROADCAST_ROWS
     if small_source is not None and \
-            small_source.limit(broadcast_rows + 1).count() <= broadcast_rows:
+            small_source.count() <= broadcast_rows:
         return _broadcast_join(big, small, big_keys, small_keys)
     small = materialize(small)
-    if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if small.count() <= broadcast_rows:
         return _broadcast_join(big, small, big_keys, small_keys)
     return salted_join(big, small, big_keys, small_keys, share=share)
 

@@ -102,7 +102,8 @@ class Warehouse:
         if spec.distribution_key:
             rows = rows.hint("rebalance", self.fact_buckets, spec.distribution_key)
         elif spec.sort_key:
-            rows = rows.orderBy(spec.sort_key)
+            # The key after it splits a value that many rows share, like an unknown year.
+            rows = rows.orderBy(spec.sort_key, spec.primary_key or spec.sort_key)
         rows.write.insertInto(self.name(spec.name))
 
     def rewrite(self, kept: dict[str, DataFrame]) -> None:
