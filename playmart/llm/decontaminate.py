@@ -2,19 +2,16 @@
 
 A document is contaminated by a benchmark item if some stretch of it turns
 into the item with few word edits (``similarity`` 0.8 allows edits of a fifth
-of the item's words). The search runs in three steps:
-
-1. Windows of an item's size are laid wherever the document shares a run of
-   words with the item. With e edits in n words at least one run of
-   (n - e) / (e + 1) words is untouched, so no match lies outside them.
-2. Each window is embedded by random walks (Chakraborty, Goldenberg and
-   Koucky): a walk copies the current word and steps on or stays by a random
-   bit of that word, so two sequences that differ by few edits soon walk in
-   step again and their walks agree in most places. A window is a candidate if
-   its walk agrees with the item's in all sampled places of some sample.
-   Walks are added until edited copies of the items themselves are found with
-   the wanted recall.
-3. Candidates are verified by their exact edit distance.
+of the item's words). Every such stretch is found:
+
+1. Runs of a few words that a document shares with an item are looked up. An
+   edit breaks at most as many of an item's runs as a run has words, so a match
+   keeps a known number of them. With e edits in n words and runs of
+   (n - e) / (e + 1) words, rounded up, that is at least one.
+2. A run says where in the text the item would start. Each word put in or left
+   out moves that place by one, so the runs of one match lie at most e places
+   apart. A window is laid only where enough runs lie that close together.
+3. Windows are verified by their exact edit distance.
 
 The benchmark is read in blocks of bounded size, each held by every task while
 it passes over the documents.
@@ -35,7 +32,6 @@ from playmart.llm.batches import in_short_batches
 from playmart.session import read_table
 
 SIMILARITY = 0.8
-RECALL = 0.99
 #: Items with fewer words than this are too common as phrases to prove anything.
 MIN_WORDS = 5
 #: Characters of benchmark text searched for in one pass.
@@ -46,8 +42,8 @@ MATCHES = "array<struct<item_id:long,distance:int,start_word:int>>"
 _WORD = re.compile(r"\w+")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 1 << 22
-SAMPLED, SAMPLES = 3, 8  # places per sample, samples per walk
 _BATCH_WORDS = 1 << 20
+_BATCH_CELLS = 1 << 20  # words of windows verified at a time
 
 
 def words_of(text: str) -> list[str]:
@@ -83,8 +79,7 @@ def edit_distances(items: np.ndarray, lengths: np.ndarray, texts: np.ndarray) ->
 class BenchmarkIndex:
     """What a task needs to search texts for the items of one block."""
 
-    def __init__(self, items: list[tuple[int | None, str | None]], similarity: float = SIMILARITY,
-                 recall: float = RECALL) -> None:
+    def __init__(self, items: list[tuple[int | None, str | None]], similarity: float = SIMILARITY) -> None:
         split = [(item_id, words) for item_id, text in items if len(words := words_of(text or "")) >= MIN_WORDS]
         self.ids = [item_id for item_id, _ in split]
         self.vocabulary: dict[str, int] = {}
@@ -93,14 +88,15 @@ class BenchmarkIndex:
                 self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
         self.lengths = np.array([len(words) for _, words in split], np.int64)
         self.edits = np.floor((1 - similarity) * self.lengths + 1e-9).astype(np.int64)
-        self.items = np.zeros((len(split), self.lengths.max(initial=0)), np.int32)
-        for row, (_, words) in zip(self.items, split):
-            row[:len(words)] = [self.vocabulary[w] for w in words]
+        # All items' words in one row, as a few long items would widen a table of them for all.
+        self.words = np.array([self.vocabulary[w] for _, words in split for w in words], np.int32)
+        self.ends = np.cumsum(self.lengths)
         untouched = -(-(self.lengths - self.edits) // (self.edits + 1))
+        self.kept_runs = self.lengths - untouched + 1 - untouched * self.edits
         self.runs = []
         for size in np.unique(untouched):
             own = np.flatnonzero(untouched == size)
-            codes = [_runs(self.items[i, :self.lengths[i]], size) for i in own]
+            codes = [_runs(self.words[self.ends[i] - self.lengths[i]:self.ends[i]], size) for i in own]
             item = np.repeat(own, [len(c) for c in codes])
             offset = np.concatenate([np.arange(len(c)) for c in codes])
             codes = np.concatenate(codes)
@@ -108,49 +104,6 @@ class BenchmarkIndex:
             taken = np.zeros(_SLOTS, bool)
             taken[codes & np.uint64(_SLOTS - 1)] = True
             self.runs.append((int(size), taken, codes[order], item[order], offset[order]))
-        self._add_walks(recall)
-
-    def _add_walks(self, recall: float) -> None:
-        """Add random walks until copies of items with all allowed edits are found."""
-        random = np.random.default_rng(5)
-        self.walks: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        tried = random.permutation(len(self.items))[:500]
-        copies = np.zeros((len(tried), self.items.shape[1]), np.int32)
-        for copy, i in zip(copies, tried):
-            words = self.items[i, :self.lengths[i]].tolist()
-            for _ in range(self.edits[i]):
-                at, kind = random.integers(len(words)), random.integers(3)
-                words[at:at + (kind != 1)] = [] if kind == 0 else [0]
-            copy[:min(len(words), self.lengths[i])] = words[:self.lengths[i]]
-        found = np.zeros(len(tried), bool)
-        while len(self.items) and (not self.walks or found.mean() < recall) and len(self.walks) < 64:
-            steps = random.integers(0, 2, (2 * self.items.shape[1], len(self.vocabulary) + 1)).astype(bool)
-            places = random.random((SAMPLES, SAMPLED))
-            self.walks.append((steps, places, self._walk(self.items, steps)))
-            found |= self._agree(copies, tried, self.walks[-1:])
-
-    @staticmethod
-    def _walk(windows: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        """The words each window's walk passes, one column per step."""
-        rows, width = np.arange(len(windows)), windows.shape[1]
-        padded = np.pad(windows, ((0, 0), (0, 1)))
-        at, passed = np.zeros(len(windows), np.int64), np.zeros((len(windows), len(steps)), np.int32)
-        for j, step in enumerate(steps):
-            word = passed[:, j] = padded[rows, at]
-            at = np.minimum(at + step[word], width)
-        return passed
-
-    def _agree(self, windows: np.ndarray, items: np.ndarray, walks: list) -> np.ndarray:
-        """Whether each window's walks meet its item's in all places of some sample."""
-        found = np.zeros(len(windows), bool)
-        for steps, places, walked in walks:
-            open_rows = np.flatnonzero(~found)
-            own = items[open_rows]
-            same = self._walk(windows[open_rows], steps) == walked[own]
-            # Two steps per word on average, so sampled places reach the item's end.
-            at = (places[None] * (2 * self.lengths[own])[:, None, None]).astype(np.int64)
-            found[open_rows] = same[np.arange(len(own))[:, None, None], at].all(2).any(1)
-        return found
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """The items found in each text, each with its distance and the word
@@ -171,7 +124,8 @@ class BenchmarkIndex:
     def _search(self, batch: list[tuple[int, np.ndarray]]) -> Iterator[tuple[int, dict]]:
         ends = np.cumsum([len(ids) + 1 for _, ids in batch])
         words = np.concatenate([part for _, ids in batch for part in (ids, np.zeros(1, np.int32))])
-        windows = [np.zeros((0, 5), np.int64)]
+        windows = [np.zeros((0, 3), np.int64)]
+        longest = int(self.lengths.max(initial=0))
         for size, taken, codes, item, offset in self.runs:
             own = _runs(words, size)
             at = np.flatnonzero(taken[own & np.uint64(_SLOTS - 1)])
@@ -179,26 +133,35 @@ class BenchmarkIndex:
             count = last - first
             entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             at = np.repeat(at, count)
-            doc = np.searchsorted(ends, at, "right")
-            begin = np.where(doc > 0, ends[doc - 1], 0)
-            # A window may start before its text does; keep which text it is for.
-            windows.append(np.stack([item[entry], at - offset[entry], doc, begin, ends[doc] - 1], 1))
+            # Runs by item and by where the item would start, which may be before its text does.
+            place = item[entry] * (len(words) + 2 * longest) + at - offset[entry] + longest
+            order = np.argsort(place)
+            place, own = place[order], item[entry[order]]
+            final = np.arange(len(place)) + self.kept_runs[own] - 1
+            near = np.flatnonzero(final < len(place))
+            near = near[place[final[near]] - place[near] <= self.edits[own[near]]]
+            at, entry = at[order[near]], entry[order[near]]
+            windows.append(np.stack([item[entry], at - offset[entry], np.searchsorted(ends, at, "right")], 1))
         found = np.unique(np.concatenate(windows), axis=0)
-        for at in range(0, len(found), 20_000):
-            item, start, doc, begin, end = found[at:at + 20_000].T
-            near = self._agree(self._cut(words, start, self.items.shape[1], begin, end, self.lengths[item]),
-                               item, self.walks)
-            item, start, doc, begin, end = (v[near] for v in (item, start, doc, begin, end))
-            slack = self.edits[item]
-            width = self.items.shape[1] + 2 * int(self.edits.max(initial=0))
-            stretch = self._cut(words, start - slack, width, begin, end, self.lengths[item] + 2 * slack)
-            distance = edit_distances(self.items[item], self.lengths[item], stretch)
-            best: dict[tuple[int, int], tuple[int, int]] = {}
+        found = found[np.argsort(-self.lengths[found[:, 0]], kind="stable")]
+        shorter = -self.lengths[found[:, 0]]
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        at = 0
+        while at < len(found):
+            width = int(self.lengths[found[at, 0]] + 2 * self.edits[found[at, 0]])  # the longest item comes first
+            similar = np.searchsorted(shorter, shorter[at] // 2, "right")  # at least half as long
+            item, start, doc = found[at:min(at + max(_BATCH_CELLS // width, 1), similar)].T
+            at += len(item)
+            length, slack, begin = self.lengths[item], self.edits[item], np.where(doc > 0, ends[doc - 1], 0)
+            stretch = self._cut(words, start - slack, width, begin, ends[doc] - 1, length + 2 * slack)
+            own = self._cut(self.words, self.ends[item] - length, int(length[0]), self.ends[item] - length,
+                            self.ends[item], length)
+            distance = edit_distances(own, length, stretch)
             for k in np.flatnonzero(distance <= slack):
                 key = (int(doc[k]), int(item[k]))
                 best[key] = min(best.get(key, (1 << 30, 0)), (int(distance[k]), int(max(start[k] - begin[k], 0))))
-            for (d, i), (edits, word) in best.items():
-                yield batch[d][0], {"item_id": self.ids[i], "distance": edits, "start_word": word}
+        for (d, i), (edits, word) in best.items():
+            yield batch[d][0], {"item_id": self.ids[i], "distance": edits, "start_word": word}
 
     @staticmethod
     def _cut(words: np.ndarray, start: np.ndarray, width: int, begin: np.ndarray, end: np.ndarray,
@@ -210,18 +173,18 @@ class BenchmarkIndex:
         return np.where(inside, words[np.clip(at, 0, len(words) - 1)], 0)
 
 
-def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS, similarity: float = SIMILARITY,
-                     recall: float = RECALL) -> Iterator[BenchmarkIndex]:
+def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS, similarity: float = SIMILARITY
+                     ) -> Iterator[BenchmarkIndex]:
     """Indexes over the whole benchmark, each of about ``block_chars`` characters."""
     items = benchmark.select("item_id", "text").where("text is not null")
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield BenchmarkIndex([(r["item_id"], r["text"]) for r in rows], similarity, recall)
+        yield BenchmarkIndex([(r["item_id"], r["text"]) for r in rows], similarity)
 
 
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
-                           recall: float = RECALL, block_chars: int = BLOCK_CHARS) -> DataFrame:
+                           block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with ``benchmark_matches``: per item found, its id, the word
     edits and where in the text its window starts.
 
@@ -241,7 +204,7 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: fl
 
         return search("text")
 
-    found = [matches(index) for index in benchmark_blocks(benchmark, block_chars, similarity, recall)]
+    found = [matches(index) for index in benchmark_blocks(benchmark, block_chars, similarity)]
     return in_short_batches(docs).withColumn("benchmark_matches", reduce(F.concat, found) if found else
                            F.array().cast(MATCHES))
 

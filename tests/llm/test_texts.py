@@ -188,6 +188,42 @@ def test_leaked_items_are_found(spark):
     assert decontaminate.drop_contaminated(leaked, benchmark, block_chars=5_000).count() == 0
 
 
+def test_long_items_are_found_among_short_ones():
+    draw = random.Random(9)
+    vocabulary = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(2000)]
+    sizes = [*draw.choices(range(5, 60), k=600), 150, 400, 400, 1000, 1000, 1000]
+    items = [(i, " ".join(draw.choices(vocabulary, k=n))) for i, n in enumerate(sizes)]
+    texts = []
+    for _, text in items:  # made-up copies with every edit that is allowed
+        words = text.split()
+        for _ in range(len(words) // 5):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randrange(2)] = draw.choice([[], ["edit"]])
+        texts.append(" ".join(draw.choices(vocabulary, k=50) + words + draw.choices(vocabulary, k=50)))
+    found = decontaminate.BenchmarkIndex(items).search(texts)
+    assert [i for i, own in enumerate(found) if i not in {m["item_id"] for m in own}] == []
+
+
+def test_matches_equal_brute_force():
+    draw = random.Random(10)
+    items = [(i, " ".join(draw.choices("abcdef", k=draw.randrange(5, 25)))) for i in range(60)]
+    texts = [" ".join(draw.choices("abcdefg", k=draw.randrange(60))) for _ in range(60)]
+
+    def distance(item: list[str], text: list[str]) -> int:
+        row = [0] * (len(text) + 1)
+        for i, word in enumerate(item, 1):
+            new = [i]
+            for j, other in enumerate(text, 1):
+                new.append(min(row[j - 1] + (word != other), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    found = decontaminate.BenchmarkIndex(items).search(texts)
+    for text, own in zip(texts, found):
+        wanted = {i: d for i, item in items if (d := distance(item.split(), text.split())) <= len(item.split()) // 5}
+        assert {m["item_id"]: m["distance"] for m in own} == wanted
+
+
 def test_language_of_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
