@@ -2,9 +2,9 @@
 
 A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. The renderer
 first writes every turn as it is, reads the result back with the parser and
-compares. Turns that do not come back identical (their text holds a marker,
-say) are escaped and the conversation is rendered again, until what the
-parser recovers equals the source.
+compares. Turns that do not come back identical or hold a marker, which a model
+would take for the start or end of a turn, are escaped and the conversation is
+rendered again, until what the parser recovers equals the source.
 
 Inside a text, an escaped marker carries one more backslash
 (``<|im_end|>`` becomes ``<|\\im_end|>``) and the parser takes one away, so a
@@ -65,6 +65,9 @@ def parse(rendered: str) -> list[Turn]:
 
 
 def _comes_back(turn: Turn, rendered: str) -> bool:
+    """Whether the parser recovers the turn and no markers but its own are in it."""
+    if rendered.count(START) != 1 or rendered.count(END) != 1:
+        return False
     try:
         return parse(rendered) == [turn]
     except ValueError:
