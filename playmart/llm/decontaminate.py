@@ -40,6 +40,9 @@ BLOCK_CHARS = 8_000_000
 MATCHES = "array<struct<item_id:long,distance:int,start_word:int>>"
 
 _WORD = re.compile(r"\w+")
+#: Letters of scripts written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+                       "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 1 << 22
 _BATCH_WORDS = 1 << 20
@@ -47,7 +50,8 @@ _BATCH_CELLS = 1 << 20  # words of windows verified at a time
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    """Words in lower case; in scripts without spaces, each letter is one."""
+    return _WORD.findall((text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).lower())
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
@@ -188,7 +192,10 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: fl
     """``docs`` with ``benchmark_matches``: per item found, its id, the word
     edits and where in the text its window starts.
 
-    Words are compared in lower case without punctuation. Null and empty texts
+    Words are compared in lower case without punctuation; in scripts without
+    spaces (Chinese, Japanese, Thai and the like) each letter counts as a word.
+    Items of fewer than ``MIN_WORDS`` words are not searched for, not even as
+    exact copies, as such short phrases occur in many texts by chance. Null and empty texts
     and texts without an item have an empty list, as have all for an empty
     benchmark; null item texts are left out. An item row that repeats is
     reported for each of its rows. All other columns pass unchanged.

@@ -213,6 +213,14 @@ def test_long_items_are_found_among_short_ones():
     assert [i for i, own in enumerate(found) if i not in {m["item_id"] for m in own}] == []
 
 
+def test_items_without_spaces_are_found():
+    # Made-up questions in Chinese, Japanese and Thai, the last one too short to search for.
+    items = ["水在多少度时会沸腾？", "日本で一番高い山は何ですか", "เมืองหลวงของประเทศไทยคืออะไร", "多少度"]
+    texts = [f"前文很长{item}后文也很长" for item in items] + ["水在几百度时会沸腾", "山は高い。水は冷たい。"]
+    found = decontaminate.BenchmarkIndex(list(enumerate(items))).search(texts)
+    assert [[(m["item_id"], m["distance"]) for m in own] for own in found] == [[(0, 0)], [(1, 0)], [(2, 0)], [], [], []]
+
+
 def test_matches_equal_brute_force():
     draw = random.Random(10)
     items = [(i, " ".join(draw.choices("abcdef", k=draw.randrange(5, 25)))) for i in range(60)]
