@@ -185,11 +185,28 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, pattern: str = PATTERN) ->
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def round_trip(docs: DataFrame, rank_file: bytes, pattern: str = PATTERN) -> DataFrame:
+    """``docs`` with the columns of both ``encode_texts`` and ``decode_ids``. Used
+    one after the other, they would have Spark encode every text twice."""
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        codec = _codec(shared.value, pattern)
+        ids = list(map(codec.encode, texts.fillna("")))
+        return pd.DataFrame({"token_ids": ids, "decoded": list(map(codec.decode, ids))})
+
+    rest = [f"`{c}`" for c in docs.columns if c.lower() not in ("token_ids", "decoded", "n_tokens")]
+    return (in_short_batches(docs).select(*rest, both("text").alias("__both"))
+            .select(*rest, "__both.token_ids", "__both.decoded")
+            .withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")))
+
+
 def encoding_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and SHA-256 digests of every document's ids and of the text
     decoded from them, which equals the digest of the source text."""
     rank_file = read_vocabulary(vocabulary)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, rank_file), rank_file).select(
+    return round_trip(docs, rank_file).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

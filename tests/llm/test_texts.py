@@ -81,7 +81,9 @@ def test_bpe_equals_tiktoken(spark):
         assert codec.decode(ids) == text.encode()
     rows = bpe.decode_ids(bpe.encode_texts(odd(spark), rank_file), rank_file).collect()
     assert all(bytes(r.decoded).decode() == (r.text or "") for r in rows) and len(rows) == len(ODD)
-    assert bpe.encode_texts(none(spark), rank_file).count() == 0
+    assert bpe.encode_texts(none(spark), rank_file).count() == bpe.round_trip(none(spark), rank_file).count() == 0
+    at_once = bpe.round_trip(odd(spark), rank_file).select(*rows[0].__fields__).collect()
+    assert sorted(map(str, at_once)) == sorted(map(str, rows))
 
 
 def test_packed_ids_come_back():
