@@ -37,48 +37,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CACHED_PIECES, CACHED_LENGTH = 300_000, 64
 
 
-_BIT = [1 << i for i in range(256)]
-
-
-class RankQueue:
-    """Positions by rank: ``pop`` gives the leftmost position of the lowest rank."""
-
-    __slots__ = ("buckets", "words", "used")
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}  # 256 ranks each, a bit per bucket in use
-        self.used = 0  # a bit per word in use
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
-        word = rank >> 8
-        if word in self.words:
-            self.words[word] |= _BIT[rank & 255]
-        else:
-            self.words[word] = _BIT[rank & 255]
-            self.used |= 1 << word
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.used & -self.used).bit_length() - 1
-        bits = self.words[word]
-        rank = word << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        bits &= bits - 1
-        if bits:
-            self.words[word] = bits
-        else:
-            del self.words[word]
-            self.used &= self.used - 1
-        return rank, bucket[0]
-
-
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one piece."""
     if piece in ranks:
@@ -87,34 +45,62 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     # Token at i covers piece[i:after[i]]; before[i] is where the token left of it starts.
     after, before = list(range(1, n + 2)), list(range(-1, n))
     # Rank of the token at i joined with the next one.
-    joined = [*map(rank_of, map(piece.__getitem__, map(slice, range(n - 1), range(2, n + 1)))), None]
-    ids = [ranks[piece[i:i + 1]] for i in range(n)]
-    queue = RankQueue()
+    joined = [*[rank_of(piece[i:i + 2]) for i in range(n - 1)], None]
+    merged = {}
+    # The queue: positions by rank, a bit per rank in words of 256, and a bit per word in use.
+    buckets: dict[int, list[int]] = {}
     for i, rank in enumerate(joined):
-        if rank is not None:
-            queue.push(rank, i)
-    while queue.used:
-        rank, i = queue.pop()
+        if rank in buckets:
+            buckets[rank].append(i)
+        elif rank is not None:
+            buckets[rank] = [i]
+    words: dict[int, int] = {}
+    for rank in buckets:
+        words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+    used = sum([1 << word for word in words])
+    while used:
+        word = (used & -used).bit_length() - 1
+        bits = words[word]
+        rank = word << 8 | (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        if len(bucket) > 1:
+            i = heappop(bucket)
+        else:
+            i = bucket[0]
+            del buckets[rank]
+            words[word] = bits = bits & bits - 1
+            if not bits:
+                del words[word]
+                used &= used - 1
         if joined[i] != rank:
             continue  # one of the two tokens has been merged since
-        ids[i], gone = rank, after[i]
+        merged[i], gone, left = rank, after[i], before[i]
         end = after[i] = after[gone]
         joined[gone] = joined[i] = None
         if end < n:
             before[end] = i
-            rank = joined[i] = rank_of(piece[i:after[end]])
-            if rank is not None:
-                queue.push(rank, i)
-        left = before[i]
+            joined[i] = rank_of(piece[i:after[end]])
         if left >= 0:
-            rank = joined[left] = rank_of(piece[left:end])
-            if rank is not None:
-                queue.push(rank, left)
-    merged, i = [], 0
+            joined[left] = rank_of(piece[left:end])
+        for at in (i, left) if left >= 0 else (i,):
+            rank = joined[at]
+            if rank is None:
+                continue
+            if rank in buckets:
+                heappush(buckets[rank], at)
+                continue
+            buckets[rank] = [at]
+            word = rank >> 8
+            if word in words:
+                words[word] |= 1 << (rank & 255)
+            else:
+                words[word] = 1 << (rank & 255)
+                used |= 1 << word
+    ids, i = [], 0
     while i < n:
-        merged.append(ids[i])
+        ids.append(merged[i] if i in merged else ranks[piece[i:i + 1]])
         i = after[i]
-    return merged
+    return ids
 
 
 class Codec(dict):

@@ -21,6 +21,7 @@ let through by mistake is counted like the others and does no harm.
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -96,14 +97,19 @@ def holds(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def bitmap_of(codes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that marks the values of column ``code``."""
+def bitmap_of(codes: DataFrame) -> bytes:
+    """A compressed bitmap of fixed size that marks the values of column ``code``."""
     at = F.col("code").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
     rows = (codes.groupBy(F.shiftright(at, 6).alias("place"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 AS int))")).alias("bits")).toArrow())
     bitmap = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
     bitmap[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    return zlib.compress(bitmap.tobytes(), 1)
+
+
+@lru_cache(maxsize=2)
+def read_bitmap(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint64)
 
 
 def by_language(docs: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def encode_words(docs: DataFrame, seed: int) -> DataFrame:
     return docs.select("lang", encode("text").alias("words"))
 
 
-def count_phrases(encoded: DataFrame, length: int, ends: np.ndarray, shorter: np.ndarray | None,
+def count_phrases(encoded: DataFrame, length: int, ends: bytes, shorter: bytes | None,
                   least_count: int = LEAST_COUNT) -> DataFrame:
     """(lang, phrase, code, n) of phrases of ``length`` words that begin or end
     with a word in the bitmap ``ends`` and, from there on, extend a phrase in the
@@ -147,7 +153,7 @@ def count_phrases(encoded: DataFrame, length: int, ends: np.ndarray, shorter: np
     shared = encoded.sparkSession.sparkContext.broadcast((ends, shorter))
 
     def grown(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ends, shorter = shared.value
+        ends, shorter = (packed and read_bitmap(packed) for packed in shared.value)
         n = max(len(words) - length + 1, 0)
         is_end = holds(ends, words) & (words > 0)
         first, last = is_end[:n], is_end[length - 1:]
@@ -256,9 +262,10 @@ def mine_phrases(docs: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT
         ends, shorter = bitmap_of(frontier), None
         for length in range(2, LONGEST + 1):
             found = stored(count_phrases(texts, length, ends, shorter, least_count), f"round-{number}-length-{length}")
-            counts, shorter = counts.union(found.select("lang", "phrase", "n")), bitmap_of(found)
-            if not shorter.any():
+            counts = counts.union(found.select("lang", "phrase", "n"))
+            if found.isEmpty():
                 break
+            shorter = bitmap_of(found)
         # What the words still to come can score at most; nothing once all have been taken.
         bound = words.where(F.col("n") >= below).groupBy("lang").agg(F.min("n").alias("next"))
         limit = F.coalesce(F.expr("1000 * n div next"), F.lit(-1))

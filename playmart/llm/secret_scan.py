@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import in_short_batches
@@ -213,11 +213,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: how many of each kind stand in its text as it
     is, a digest of their places, and the places of all, encoded ones included."""
-    def places(secrets: F.Column) -> F.Column:
+    def places(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     plain = F.filter("secrets", lambda s: s["depth"] == 0)
     return find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", *[F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in KINDS],
-        F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"), "secrets_complete")
+        "doc_id", *map(count, KINDS), F.sha2(places(plain), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"), "secrets_complete")

@@ -7,6 +7,7 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import os
 import random
 import re
 import urllib.parse
@@ -183,3 +184,12 @@ def test_phrases_equal_brute_force(spark):
     for top in (5, 2000):
         assert sorted(map(tuple, phrases.mine_phrases(docs, top, least_count=3).collect())) == brute_phrases(rows, top, 3)
     assert phrases.mine_phrases(docs.where("false")).count() == 0
+
+
+def test_document_queries_keep_every_row(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = sorted(r.doc_id for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect())
+    for query in (secret_scan.document_secrets, token_alignment.document_alignments):
+        assert sorted(r.doc_id for r in query(spark, folder).collect()) == docs
+    digests = {r.doc_id: r for r in secret_scan.document_secrets(spark, folder).collect()}
+    assert all(r.spans.count(",") + 1 >= r.n_assign + r.n_access + r.n_hex for r in digests.values() if r.spans)
