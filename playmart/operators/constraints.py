@@ -44,6 +44,21 @@ def guarded(df: DataFrame, spec: TableSpec, enforce_widths: bool = True) -> Data
     return df.select(*out)
 
 
+def checked_through(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:
+    """``df``, failing at run time where ``guarded`` would, as soon as ``column``
+    is read: a guard inside a column that nothing reads is never run."""
+    faults = []
+    for c in spec.columns:
+        if c.name not in df.columns:
+            continue
+        if c.required:
+            faults.append(F.when(F.col(c.name).isNull(), f"{spec.name}.{c.name}: {REQUIRED_MESSAGE}"))
+        if c.width is not None:
+            faults.append(F.when(utf8_bytes(c.name) > c.width, f"{spec.name}.{c.name}: {WIDTH_MESSAGE} {c.width} bytes"))
+    fault = F.coalesce(*faults)
+    return df.withColumn(column, F.when(fault.isNotNull(), F.raise_error(fault)).otherwise(F.col(column)))
+
+
 def null_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per required column: table_name, column_name, null_rows and
     total_rows. One aggregation pass, with map-side partial counts."""

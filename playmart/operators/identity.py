@@ -1,6 +1,7 @@
-"""Identity column: dense, ordered bigint ids without a single-task window.
+"""Identity columns: unique bigint ids, dense and ordered where that is needed.
 
-A global ``row_number()`` would pull every row into one task. Instead the
+Unique ids cost nothing: each task numbers its rows within a range of its own.
+Dense ids need to know how many rows come before. A global ``row_number()`` would pull every row into one task. Instead the
 rows are range-partitioned and sorted (a distributed sort), the sorted result
 is checkpointed to the shared folder so its partitions stay fixed, each
 partition is counted, and a small array of running offsets (one entry per
@@ -19,6 +20,16 @@ from pyspark.sql import functions as F
 from playmart.session import shared_dir
 
 
+def assign_unique_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
+    """Add ``id_col`` first, a different number from ``start`` on for every row.
+
+    Every task has 2^33 ids of its own, so a write by a thousand tasks uses up
+    about a millionth of all ids. A frame computed twice may number its rows
+    differently: store it before using it twice.
+    """
+    return df.select((F.lit(start) + F.monotonically_increasing_id()).alias(id_col), *df.columns)
+
+
 def sort_keys(columns: list[str]) -> list[Column]:
     """Ascending keys with NULLs first, the order ids follow."""
     return [F.col(c).asc_nulls_first() for c in columns]

@@ -1,12 +1,9 @@
 -- Facts whose first matching catalogue load came after the day of the play.
--- Their ids follow those of the facts stored on time, in column order.
+-- Their unique ids are left out, as the values are free.
 WITH f AS (
     SELECT TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(trunc(e.ts / 1000) AS BIGINT)) AS start_time,
            e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent,
            min(s.loaded_on) AS matched_on
     FROM listen_events e JOIN catalog_loads s ON e.song = s.title AND e.artist = s.artist_name
     WHERE e.page = 'NextSong' GROUP BY ALL)
-SELECT row_number() OVER (ORDER BY matched_on > CAST(start_time AS DATE), start_time NULLS FIRST, user_id NULLS FIRST,
-           level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST,
-           location NULLS FIRST, user_agent NULLS FIRST) - 1 AS songplay_id, *
-FROM f QUALIFY matched_on > CAST(start_time AS DATE)
+SELECT * FROM f WHERE matched_on > CAST(start_time AS DATE)

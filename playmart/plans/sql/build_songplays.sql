@@ -1,15 +1,8 @@
--- Song plays matched to the catalogue, distinct over eight columns, with
--- dense ids in the order of those columns (NULLs first).
-SELECT row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST,
-           level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST,
-           session_id NULLS FIRST, location NULLS FIRST, user_agent NULLS FIRST) - 1
-           AS songplay_id,
-       start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
-FROM (
-    SELECT DISTINCT
-           TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(trunc(e.ts / 1000) AS BIGINT)) AS start_time,
-           e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
-    FROM listen_events e
-    JOIN catalog_songs s ON e.song = s.title AND e.artist = s.artist_name
-    WHERE e.page = 'NextSong'
-) f
+-- Song plays matched to the catalogue, distinct over eight columns. Each also
+-- has a unique id, whose value is free.
+SELECT DISTINCT
+       TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(trunc(e.ts / 1000) AS BIGINT)) AS start_time,
+       e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+FROM listen_events e
+JOIN catalog_songs s ON e.song = s.title AND e.artist = s.artist_name
+WHERE e.page = 'NextSong'

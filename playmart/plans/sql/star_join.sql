@@ -1,13 +1,11 @@
 -- Each fact with its user, song, artist and time dimension rows (one per key).
+-- Its unique id is left out, as its value is free.
 WITH facts AS (
-    SELECT row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
-               song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
-               user_agent NULLS FIRST) - 1 AS songplay_id, *
-    FROM (SELECT DISTINCT
-                 TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(trunc(e.ts / 1000) AS BIGINT)) AS start_time,
-                 e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
-          FROM listen_events e JOIN catalog_songs s ON e.song = s.title AND e.artist = s.artist_name
-          WHERE e.page = 'NextSong')),
+    SELECT DISTINCT
+           TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(trunc(e.ts / 1000) AS BIGINT)) AS start_time,
+           e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+    FROM listen_events e JOIN catalog_songs s ON e.song = s.title AND e.artist = s.artist_name
+    WHERE e.page = 'NextSong'),
 users AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_name NULLS LAST,
               last_name NULLS LAST, gender NULLS LAST, level NULLS LAST) AS rn
           FROM (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM listen_events WHERE auth = 'Logged In')
@@ -21,7 +19,7 @@ artists AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_id O
               artist_location NULLS LAST, artist_latitude NULLS LAST, artist_longitude NULLS LAST) AS rn
           FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM catalog_songs)
           WHERE artist_id IS NOT NULL) WHERE rn = 1)
-SELECT f.songplay_id, f.start_time, f.user_id, f.level, f.song_id, f.artist_id, f.session_id, f.location, f.user_agent,
+SELECT f.start_time, f.user_id, f.level, f.song_id, f.artist_id, f.session_id, f.location, f.user_agent,
        u.first_name AS user_first_name, u.last_name AS user_last_name, u.gender AS user_gender,
        s.title AS song_title, s.year AS song_year, s.duration AS song_duration,
        a.artist_name AS artist_name, a.artist_location AS artist_location,

@@ -18,9 +18,9 @@ from playmart.functions.time import (
     iso_week,
     weekday_sunday_zero,
 )
-from playmart.operators.constraints import guarded
+from playmart.operators.constraints import checked_through, guarded
 from playmart.operators.dimensions import broadcast_if_small, first_per_key
-from playmart.operators.identity import assign_dense_ids
+from playmart.operators.identity import assign_unique_ids
 from playmart.operators.skew import skew_safe_join
 from playmart.session import read_table
 
@@ -108,10 +108,8 @@ def checked_songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def build_songplays(events: DataFrame, songs: DataFrame, first_id: int = 0) -> DataFrame:
-    """The fact table: matched plays with dense ids from ``first_id``, in
-    the order of the eight other columns (NULLs first)."""
-    return assign_dense_ids(checked_songplay_rows(events, songs), FACT_COLUMNS,
-                            "songplay_id", start=first_id)
+    """The fact table: matched plays with unique ids from ``first_id`` on."""
+    return assign_unique_ids(checked_songplay_rows(events, songs), "songplay_id", first_id)
 
 
 def time_rows(songplays: DataFrame) -> DataFrame:
@@ -156,8 +154,10 @@ def songplays_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time rows of the facts build_songplays would write (ids play no part)."""
-    return build_time(checked_songplay_rows(_events(spark, data_dir), _songs(spark, data_dir)))
+    """Time rows of the facts build_songplays would write (ids play no part),
+    failing where it fails although only the start times are read."""
+    facts = songplay_rows(_events(spark, data_dir), _songs(spark, data_dir))
+    return build_time(checked_through(facts, specs.SONGPLAYS, "start_time"))
 
 
 def star_join(songplays: DataFrame, users: DataFrame, songs: DataFrame,

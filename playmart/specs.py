@@ -171,7 +171,14 @@ STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (USERS, SONGS, ARTISTS, SONGPLAYS, TIME)
 # Creation order puts dimensions before the fact that references them.
 ALL_TABLES = (STAGING_EVENTS, STAGING_SONGS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
-SPECS = {spec.name: spec for spec in ALL_TABLES}
+
+# What the tables held when a load that can be repeated began: rows per table,
+# and the fact id that comes next.
+RUN_STARTS = TableSpec(
+    "run_starts",
+    (ColumnSpec("run_id", "string"), ColumnSpec("table_name", "string"), ColumnSpec("row_count", "bigint")),
+)
+SPECS = {spec.name: spec for spec in (*ALL_TABLES, RUN_STARTS)}
 
 # Foreign keys of the fact: fact column -> (dimension table, dimension column).
 FACT_REFERENCES = {

@@ -77,6 +77,8 @@ def rows_of_duck(con, sql, columns=None):
 
 
 def assert_same_rows(df, con, sql, columns=None):
+    # The values of fact ids are free; tests of their own check that they are unique.
+    columns = [c for c in columns or df.columns if c != "songplay_id"]
     got = rows_of_spark(df, columns)
     want = rows_of_duck(con, sql, columns)
     missing = want - got

@@ -66,21 +66,22 @@ EXPECTED_TIME = [(23, 3, 44, 11, 2018, 6), (23, 3, 44, 11, 2018, 6), (0, 4, 44,
                  (0, 4, 44, 11, 2018, 0), (12, 31, 1, 12, 2018, 1), (0, 1, 53, 1, 2021, 5)]
 
 
+def numbered(facts):
+    """The facts in the order of their columns, counted from 0; their ids are unique."""
+    rows = facts.orderBy(*star.FACT_COLUMNS).collect()
+    assert len({r.songplay_id for r in rows}) == len(rows)
+    return [(i, r.start_time, r.user_id, r.level, r.song_id, r.artist_id, r.session_id) for i, r in enumerate(rows)]
+
+
 def test_songplays_and_time(events, songs):
-    facts = star.build_songplays(events, songs).orderBy("songplay_id").collect()
-    got = [(r.songplay_id, r.start_time, r.user_id, r.level, r.song_id, r.artist_id, r.session_id)
-           for r in facts]
-    assert got == EXPECTED_FACTS
+    assert numbered(star.build_songplays(events, songs)) == EXPECTED_FACTS
     time = star.build_time(star.checked_songplay_rows(events, songs)).collect()
     assert sorted((r.hour, r.day, r.week, r.month, r.year, r.weekday) for r in time) == sorted(EXPECTED_TIME)
 
 
 def test_salted_join_gives_the_same_facts(events, songs, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
-    facts = star.build_songplays(events, songs).orderBy("songplay_id").collect()
-    got = [(r.songplay_id, r.start_time, r.user_id, r.level, r.song_id, r.artist_id, r.session_id)
-           for r in facts]
-    assert got == EXPECTED_FACTS
+    assert numbered(star.build_songplays(events, songs)) == EXPECTED_FACTS
 
 
 def test_dimensions(events, songs):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.plans import reference_sql, star
+from playmart.session import read_table
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 
@@ -15,10 +17,25 @@ def test_songplays_match_reference(spark, sf):
     assert_same_rows(df, duck(folder), reference_sql("build_songplays"))
 
 
-def test_songplay_ids_dense_and_unique(spark):
+def test_songplay_ids_are_unique_without_a_sort(spark, capsys):
     df = star.songplays_from_dir(spark, sf_dir("sf0.01"))
     ids = [r[0] for r in df.select("songplay_id").collect()]
-    assert sorted(ids) == list(range(len(ids)))
+    assert len(set(ids)) == len(ids) > 0 and min(ids) >= 0
+    df.explain()
+    plan = capsys.readouterr().out
+    assert "rangepartitioning" not in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("column,value", [(c, None) for c in ("ts", "user_id", "session_id")] + [("level", "x" * 11)])
+def test_time_fails_where_the_facts_do(spark, tmp_path, column, value):
+    folder = sf_dir("sf0.001")
+    events = read_table(spark, folder, "listen_events")
+    spoilt = events.withColumn(column, F.lit(value).cast(events.schema[column].dataType))
+    spoilt.write.parquet(str(tmp_path / "listen_events.parquet"))
+    read_table(spark, folder, "catalog_songs").write.parquet(str(tmp_path / "catalog_songs.parquet"))
+    for query in (star.songplays_from_dir, star.time_from_dir):
+        with pytest.raises(Exception, match="NULL in a required column|value wider than"):
+            query(spark, str(tmp_path)).collect()
 
 
 def test_dense_ids_with_empty_partitions(spark):
