@@ -54,7 +54,8 @@ def checked_through(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:
         if c.required:
             faults.append(F.when(F.col(c.name).isNull(), f"{spec.name}.{c.name}: {REQUIRED_MESSAGE}"))
         if c.width is not None:
-            faults.append(F.when(utf8_bytes(c.name) > c.width, f"{spec.name}.{c.name}: {WIDTH_MESSAGE} {c.width} bytes"))
+            fault = f"{spec.name}.{c.name}: {WIDTH_MESSAGE} {c.width} bytes"
+            faults.append(F.when(utf8_bytes(c.name) > c.width, fault))
     fault = F.coalesce(*faults)
     return df.withColumn(column, F.when(fault.isNotNull(), F.raise_error(fault)).otherwise(F.col(column)))
 

@@ -1,4 +1,4 @@
-"""Dimension helpers: one row per key, and size-checked broadcasting."""
+"""Dimension helpers: one row per key, stored frames and their size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.session import shared_dir
 
-# Largest dimension, in rows, that is copied to every task for a join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Most data that is copied to every executor for a join.
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def first_per_key(dim: DataFrame, key: str, others: list[str] | None = None) -> DataFrame:
@@ -35,19 +35,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                       source: DataFrame | None = None) -> DataFrame:
-    """The frame hinted for broadcast only when it is proven to hold at most
-    ``limit`` rows; otherwise it joins by a shuffle (and adaptive execution
-    may still broadcast it once sizes are measured).
-
-    ``source`` may name the input ``df`` is derived from by filters,
-    projections, ``distinct`` and grouping (which never add rows); when a
-    count of it (a scan without columns) proves it small, ``df`` is
-    broadcast as it is. Otherwise ``df`` is computed once into the shared
-    checkpoint folder and counted."""
-    if source is not None and source.count() <= limit:
-        return F.broadcast(df)
-    stored = materialize(df)
-    n = stored.count()
-    return F.broadcast(stored) if n <= limit else stored
+def size_in_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take: eight bytes per value, and those of
+    strings. Wide rows weigh as much as they are."""
+    strings = [F.coalesce(F.octet_length(f"`{name}`"), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    size = sum(strings, F.lit(8 * len(df.columns)).cast("bigint"))
+    return df.agg(F.sum(size)).first()[0] or 0

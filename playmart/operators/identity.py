@@ -1,13 +1,13 @@
 """Identity columns: unique bigint ids, dense and ordered where that is needed.
 
 Unique ids cost nothing: each task numbers its rows within a range of its own.
-Dense ids need to know how many rows come before. A global ``row_number()`` would pull every row into one task. Instead the
-rows are range-partitioned and sorted (a distributed sort), the sorted result
-is checkpointed to the shared folder so its partitions stay fixed, each
-partition is counted, and a small array of running offsets (one entry per
-partition, indexed by partition id) is passed to the tasks. A row's id is
-its partition's offset plus its place within the partition, which
-``monotonically_increasing_id`` gives in its low 33 bits.
+Dense ids need to know how many rows come before. A global ``row_number()``
+would pull every row into one task. Instead the rows are range-partitioned and
+sorted (a distributed sort), the sorted result is checkpointed to the shared
+folder so its partitions stay fixed, each partition is counted, and a small
+array of running offsets (one entry per partition, indexed by partition id) is
+passed to the tasks. A row's id is its partition's offset plus its place within
+the partition, which ``monotonically_increasing_id`` gives in its low 33 bits.
 """
 
 from __future__ import annotations

@@ -1,128 +1,78 @@
-"""Skew-aware equi-join and heavy-key detection.
-
-Listening data is heavy-tailed: one song can hold a large share of all plays.
-A plain shuffled join sends every row of that key to one task. Here the hot
-keys are found first in one streaming pass (the frequent-items sketch keeps at
-most about 1/support counters per task, so the hot list has a proven bound),
-then the big side's hot rows get a salt spread over many values while the
-small side's rows for those keys are copied once per salt. Cold keys keep
-salt 0, so they join exactly as before. No row is dropped or sampled.
+"""Joins that no frequent key can slow down.
+
+Listening data is heavy-tailed: one song or user can hold a large share of all
+rows, and a plain shuffled join sends every row of that key to one task. A side
+of proven small size is broadcast instead, so the other one never moves. Beyond
+that size, each key with more than a task's fair share of rows is spread over as
+many tasks as it fills: its rows get a salt, and the other side's rows for the
+key are copied once per salt. Other keys join as they would anyway, and no row
+is dropped or sampled.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from playmart.operators.dimensions import materialize
 
-# Keys holding at least this share of the big side are treated as hot.
-DEFAULT_HOT_SHARE = 0.01
-# The sketch returns at most about 1/support keys; refuse anything larger.
-MAX_HOT_KEYS = 10_000
-# A small side with at most this many rows is broadcast instead: the big side
-# then never shuffles, so its hot keys cannot skew any task.
-BROADCAST_ROWS = 1_000_000
+from playmart.operators.dimensions import BROADCAST_BYTES, materialize, size_in_bytes
 
 
 def all_not_null(columns: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def hot_keys(df: DataFrame, keys: list[str], share: float = DEFAULT_HOT_SHARE) -> list[tuple]:
-    """Keys that may hold at least ``share`` of the rows with non-null keys.
-
-    The answer contains every such key and possibly a few lighter ones
-    (frequent-items sketch). Its size is bounded by about 1/share.
-    """
-    row = df.where(all_not_null(keys)).select(F.struct(*keys).alias("k")).stat.freqItems(["k"], share).first()
-    found = [tuple(item) for item in (row[0] if row else [])]
-    if len(found) > MAX_HOT_KEYS:
-        raise ValueError(f"{len(found)} hot keys exceed the bound of {MAX_HOT_KEYS}")
-    return found
-
-
-def _hot_frame(spark: SparkSession, df: DataFrame, keys: list[str],
-               values: list[tuple]) -> DataFrame:
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    schema = StructType([StructField(k, types[k], True) for k in keys])
-    return spark.createDataFrame(values, schema).withColumn("__hot", F.lit(True))
-
+def hot_keys(df: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """(keys, salts): each key with more than 1/tasks of the rows, and how many
+    such shares it fills. There are fewer of them than tasks."""
+    counted = df.where(all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    share = max(df.count() / tasks, 1)
+    return materialize(counted.where(F.col("n") > share)
+                       .select(*keys, F.ceil(F.col("n") / F.lit(share)).cast("int").alias("salts")))
 
-def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: list[str],
-                   small_keys: list[str], broadcast_rows: int | None = None,
-                   share: float = DEFAULT_HOT_SHARE,
-                   small_source: DataFrame | None = None) -> DataFrame:
-    """Inner equi-join that no hot key of ``big`` can skew: a broadcast hash
-    join when ``small`` is proven to hold at most ``broadcast_rows`` rows,
-    otherwise a salted shuffle join. The result has big's columns then
-    small's; NULL keys never match.
 
-    ``small_source`` may name the input ``small`` is derived from by
-    filters, projections and ``distinct`` (which never add rows): when a
-    count of that input, a scan without columns, proves it small,
-    ``small`` is broadcast without being computed first. Otherwise ``small``
-    is computed once into the shared checkpoint folder and counted, so the
-    size check does not repeat its work. ``broadcast_rows`` defaults to
-    BROADCAST_ROWS as set when called."""
-    if broadcast_rows is None:
-        broadcast_rows = BROADCAST_ROWS
-    if small_source is not None and \
-            small_source.count() <= broadcast_rows:
-        return _broadcast_join(big, small, big_keys, small_keys)
-    small = materialize(small)
-    if small.count() <= broadcast_rows:
-        return _broadcast_join(big, small, big_keys, small_keys)
-    return salted_join(big, small, big_keys, small_keys, share=share)
+def skew_safe_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
+                   how: str = "inner", small_source: DataFrame | None = None,
+                   broadcast_bytes: int | None = None) -> DataFrame:
+    """Equi-join, ``inner`` or ``left``, with big's columns and then small's; NULL
+    keys never match. ``small`` is broadcast if it holds at most
+    ``broadcast_bytes`` (BROADCAST_BYTES as set when called).
 
-
-def _broadcast_join(big: DataFrame, small: DataFrame, big_keys: list[str],
-                    small_keys: list[str]) -> DataFrame:
-    big = big.where(all_not_null(big_keys))
-    cond = [big[b] == small[s] for b, s in zip(big_keys, small_keys)]
-    return big.join(F.broadcast(small), cond, "inner")
-
-
-def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str],
-                small_keys: list[str], salts: int | None = None,
-                share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on big_keys == small_keys,
-    with hot keys of ``big`` spread over ``salts`` tasks.
-
-    NULL keys never match. The result has big's columns then small's.
+    ``small_source`` may name the input ``small`` is derived from by filters,
+    projections, ``distinct`` and grouping, which never add data: if that is small
+    enough, ``small`` need not be computed first. Otherwise it is computed once
+    into the shared checkpoint folder and measured there.
     """
-    spark = big.sparkSession
-    big = big.where(all_not_null(big_keys))
-    hot = hot_keys(big, big_keys, share)
-    if not hot:
-        cond = [big[b] == small[s] for b, s in zip(big_keys, small_keys)]
-        return big.join(small, cond, "inner")
-    if salts is None:
-        salts = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot_df = F.broadcast(_hot_frame(spark, big, big_keys, hot))
-
-    big_cols = big.columns
-    flagged = big.join(hot_df, big_keys, "left")
-    salted_big = flagged.withColumn(
-        "__salt",
-        F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.lit(salts)))
-        .otherwise(F.lit(0)).cast("int"),
-    ).drop("__hot")
-
-    renamed_hot = hot_df.select(*[F.col(b).alias(s) for b, s in zip(big_keys, small_keys)], "__hot")
-    small_flagged = small.join(F.broadcast(renamed_hot), small_keys, "left")
-    salted_small = small_flagged.withColumn(
-        "__salt",
-        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                  .otherwise(F.array(F.lit(0)))),
-    ).drop("__hot")
-
-    sb, ss = salted_big.alias("__b"), salted_small.alias("__s")
-    cond = [F.col(f"__b.{b}") == F.col(f"__s.{s}") for b, s in zip(big_keys, small_keys)]
-    cond.append(F.col("__b.__salt") == F.col("__s.__salt"))
-    joined = sb.join(ss, cond, "inner")
-    return joined.select(*[F.col(f"__b.{c}") for c in big_cols],
-                         *[F.col(f"__s.{c}") for c in small.columns])
+    limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
+    fits = small_source is not None and size_in_bytes(small_source) <= limit
+    if not fits:
+        small = materialize(small)
+        fits = size_in_bytes(small) <= limit
+    if not fits:
+        return salted_join(big, small, big_keys, small_keys, how)
+    if how == "inner":
+        big = big.where(all_not_null(big_keys))
+    return big.join(F.broadcast(small), [big[b] == small[s] for b, s in zip(big_keys, small_keys)], how)
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
+                how: str = "inner", tasks: int | None = None) -> DataFrame:
+    """The same join by a shuffle, with the frequent keys of ``big`` spread over
+    ``tasks`` (the shuffle partitions) in proportion to their rows. In a left join,
+    rows with a NULL key match nothing and are spread over all tasks."""
+    tasks = tasks or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if how == "inner":
+        big = big.where(all_not_null(big_keys))
+    hot = hot_keys(big, big_keys, tasks)
+    salts = F.when(all_not_null(big_keys), F.coalesce("__salts", F.lit(1))).otherwise(tasks)
+    salted = (big.join(F.broadcast(hot.withColumnRenamed("salts", "__salts")), big_keys, "left")
+              .select(*[F.col(f"`{c}`") for c in big.columns],
+                      F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), salts).alias("__salt")))
+    copied = (small.join(F.broadcast(hot.toDF(*small_keys, "__salts")), small_keys, "left")
+              .select(*[F.col(f"`{c}`") for c in small.columns],
+                      F.explode(F.sequence(F.lit(0), F.coalesce("__salts", F.lit(1)) - 1)).alias("__salt")))
+    b, s = salted.alias("__b"), copied.alias("__s")
+    same = [F.col(f"__b.{x}") == F.col(f"__s.{y}") for x, y in zip([*big_keys, "__salt"], [*small_keys, "__salt"])]
+    return b.join(s, same, how).select(*[F.col(f"__b.`{c}`") for c in big.columns],
+                                       *[F.col(f"__s.`{c}`") for c in small.columns])

@@ -19,7 +19,7 @@ from playmart.functions.time import (
     weekday_sunday_zero,
 )
 from playmart.operators.constraints import checked_through, guarded
-from playmart.operators.dimensions import broadcast_if_small, first_per_key
+from playmart.operators.dimensions import first_per_key
 from playmart.operators.identity import assign_unique_ids
 from playmart.operators.skew import skew_safe_join
 from playmart.session import read_table
@@ -82,9 +82,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     Plays join the catalogue on exact title and artist name; a NULL never
     matches and several catalogue rows fan a play out. Milliseconds are
     dropped before the distinct, so resends within one second collapse.
-    A catalogue of proven small size (its input's row count, found by a
-    scan without columns, bounds it) is broadcast; a larger one is joined
-    with hot songs salted over many tasks (``skew_safe_join``).
+    A catalogue of proven small size is broadcast; a larger one is joined
+    with hot songs spread over many tasks (``skew_safe_join``).
     """
     catalogue = songs.select("title", "artist_name", "song_id", "artist_id").distinct()
     return matched_plays(events, catalogue, songs).select(*FACT_COLUMNS).distinct()
@@ -168,24 +167,24 @@ def star_join(songplays: DataFrame, users: DataFrame, songs: DataFrame,
     Every dimension is first reduced to one row per key (the row sorting
     first by its other columns, NULLs last), so repeated dimension keys
     cannot multiply facts. The reduced user, song and artist tables are
-    broadcast when their size is proven small. A time row is a pure function
+    broadcast when their size is proven small; beyond that, frequent users,
+    songs and artists are spread over many tasks. A time row is a pure function
     of its start_time, so without a stored ``time`` table its columns are
     computed in place rather than joined, which saves a fact-sized shuffle.
     ``catalogue``, the staging songs the song and artist tables come from,
     bounds their size without computing them first.
     """
-    u = first_per_key(users, "user_id").select(
-        "user_id", F.col("first_name").alias("user_first_name"),
-        F.col("last_name").alias("user_last_name"), F.col("gender").alias("user_gender"))
-    s = first_per_key(songs, "song_id").select(
-        "song_id", F.col("title").alias("song_title"), F.col("year").alias("song_year"),
-        F.col("duration").alias("song_duration"))
-    a = first_per_key(artists, "artist_id").select(
-        "artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
-    out = (songplays
-           .join(broadcast_if_small(u), "user_id", "left")
-           .join(broadcast_if_small(s, source=catalogue), "song_id", "left")
-           .join(broadcast_if_small(a, source=catalogue), "artist_id", "left"))
+    dimensions = [
+        ("user_id", users, None, {"first_name": "user_first_name", "last_name": "user_last_name",
+                                  "gender": "user_gender"}),
+        ("song_id", songs, catalogue, {"title": "song_title", "year": "song_year", "duration": "song_duration"}),
+        ("artist_id", artists, catalogue, {"name": "artist_name", "location": "artist_location"}),
+    ]
+    out = songplays
+    for key, rows, source, names in dimensions:
+        dimension = first_per_key(rows, key).select(F.col(key).alias("__key"), *[
+            F.col(column).alias(name) for column, name in names.items()])
+        out = skew_safe_join(out, dimension, [key], ["__key"], "left", source).drop("__key")
     if time is None:
         out = out.select("*", iso_week("start_time").cast("smallint").alias("time_week"),
                          weekday_sunday_zero("start_time").cast("smallint").alias("time_weekday"))

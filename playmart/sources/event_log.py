@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playmart import specs
 from playmart.functions.text import nullif_blank, utf8_bytes
 from playmart.functions.time import utc_date_of_ms
-from playmart.operators.constraints import guarded
+from playmart.operators.constraints import checked_through, guarded
 from playmart.operators.partitioning import spread_for_cpu
 from playmart.sources.json_text import (
     enclosed_text,
@@ -110,11 +110,12 @@ def parsed_lines(log_lines: DataFrame, paths: list[str],
 
 
 def object_rows(log_lines: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per JSON object of every non-blank line, with its text."""
+    """One row per JSON object of every non-blank line, with its text and its
+    place within the line, from 1."""
     lines = spread_for_cpu(log_lines.where(~blank(F.col("body"))))
-    # explode_outer: see _exploded; lines always hold at least one piece.
-    pieces = lines.select(*keep, F.explode_outer(split_objects(F.col("body"))).alias("text"))
-    return pieces.where(F.col("text").isNotNull())
+    # posexplode_outer: see _exploded; lines always hold at least one piece.
+    pieces = lines.select(*keep, F.posexplode_outer(split_objects(F.col("body"))).alias("pos", "text"))
+    return pieces.where(F.col("text").isNotNull()).select(*keep, (F.col("pos") + 1).alias("object_no"), "text")
 
 
 def _strict_columns(paths: list[str], spec: specs.TableSpec, where: Column) -> list[Column]:
@@ -145,7 +146,7 @@ def load_event_staging(log_lines: DataFrame, paths: list[str],
 
 def _strict_rows(log_lines: DataFrame, paths: list[str], spec: specs.TableSpec,
                  keep: list[str]) -> DataFrame:
-    objs = object_rows(log_lines, ["path", "line_no", *[k for k in keep if k not in ("path", "line_no")]])
+    objs = object_rows(log_lines, ["path", "line_no"])
     text = F.col("text")
     where = F.concat(F.col("path"), F.lit(" line "), F.col("line_no").cast("string"))
     tried = objs.select("*", parse_enclosed(text).alias("v"))
@@ -157,6 +158,15 @@ def _strict_rows(log_lines: DataFrame, paths: list[str], spec: specs.TableSpec,
     return parsed.select(*keep, *_strict_columns(paths, spec, where))
 
 
+def load_events_by_line(log_lines: DataFrame, paths: list[str],
+                        spec: specs.TableSpec = specs.STAGING_EVENTS) -> DataFrame:
+    """Like ``load_event_staging``, with each event's line and its place within
+    the line in front (file_line, object_no)."""
+    rows = _strict_rows(log_lines, paths, spec, ["line_no", "object_no"])
+    return checked_through(rows, spec, "line_no").select(
+        F.col("line_no").cast("bigint").alias("file_line"), "object_no", *spec.names)
+
+
 def flag_lines(log_lines: DataFrame, paths: list[str],
                spec: specs.TableSpec = specs.STAGING_EVENTS) -> DataFrame:
     """Parsed lines with ``reason``: 'malformed' when a line is not one or

@@ -8,18 +8,59 @@ from tables of their text alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.dimensions import materialize
+
 
 def read_log_files(spark: SparkSession, uri: str) -> DataFrame:
     """One row per text line of every file under ``uri`` (any depth): path,
-    1-based line number and the line's text. Each file is read whole by one
-    task, so line numbers are exact; event-log files are daily, per writer,
-    so each stays small."""
-    files = (spark.read.option("recursiveFileLookup", True)
-             .text(uri, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value"))
-    return lines_of_files(files)
+    line number from 1 and the line's text.
+
+    A large file is split over many tasks. Its lines are first counted per split;
+    each line's number is its place in its split plus the lines before the split.
+    That holds for splits of any size, as long as each begins where one was
+    counted; otherwise the job fails rather than give wrong numbers.
+    """
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        # The usual count follows the executors of the moment, and split sizes with it.
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    split = ["path", "split_start"]
+    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(uri)
+             .select(F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("body")))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("split_start")) - F.col("n")
+    counts = materialize(lines.groupBy(*split).agg(F.count(F.lit(1)).alias("n")).select(*split, before.alias("before")))
+    placed = lines.mapInArrow(_place_in_split, "path string, split_start long, body string, place long")
+    unknown = F.raise_error(F.concat(F.lit("the splits changed while reading "), F.col("path")))
+    # One row per split, far fewer than lines.
+    return placed.join(F.broadcast(counts), split, "left").select(
+        "path", (F.coalesce("before", unknown.cast("long")) + F.col("place")).alias("line_no"),
+        F.regexp_replace("body", r"\r$", "").alias("body"))
+
+
+def _place_in_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each split from 1. A task reads its splits one after
+    the other, each from its first line to its last."""
+    last, place = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        path, start = batch.column("path"), batch.column("split_start")
+        new = pc.or_(pc.not_equal(path[1:], path[:-1]), pc.not_equal(start[1:], start[:-1]))
+        firsts = np.append(0, np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1)
+        rows = np.arange(batch.num_rows)
+        places = rows - np.repeat(firsts, np.diff(np.append(firsts, len(rows)))) + 1
+        if (path[0], start[0]) == last:
+            places[:firsts[1] if len(firsts) > 1 else None] += place
+        last, place = (path[-1], start[-1]), places[-1]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places)], [*batch.schema.names, "place"])
 
 
 def stream_log_files(spark: SparkSession, uri: str, max_files_per_trigger: int = 100) -> DataFrame:

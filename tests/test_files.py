@@ -8,9 +8,14 @@ import os
 import tempfile
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
+from playmart import jobs
 from playmart.session import read_table
 from playmart.sources import event_log, files, song_files
-from tests.conftest import sf_dir
+from playmart.warehouse import Warehouse
+from tests.conftest import rows_of_spark, sf_dir
 
 
 def write_tree(root, rows):
@@ -77,3 +82,45 @@ def test_log_file_stream_loads_every_line_once(spark):
     got = Counter(map(tuple, spark.read.parquet(out).collect()))
     want = Counter(map(tuple, event_log.load_event_staging(table, paths).collect()))
     assert got == want
+
+
+def test_split_files_keep_every_line_and_its_number(spark, tmp_path):
+    # Made-up lines of all lengths, blank ones and ones that end in a carriage return, in three files.
+    texts = {f"{name}.json": [f"{name} {i} " + "é" * (i * 7 % 90) if i % 5 else "\r" * (i % 2) for i in range(n)]
+             for name, n in (("a", 4000), ("b", 1), ("c", 900))}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode() + b"\n" * (name != "c.json"))
+    want = sorted((name, i, line.removesuffix("\r")) for name, lines in texts.items() for i, line in enumerate(lines, 1))
+    try:
+        for size in (1_000, 77_777, 10_000_000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            spark.conf.set("spark.sql.files.openCostInBytes", str(min(size, 5_000)))
+            read = files.read_log_files(spark, str(tmp_path))
+            if size == 1_000:
+                assert read.select(F.spark_partition_id()).distinct().count() > 50
+            rows = sorted((r.path.rsplit("/", 1)[1], r.line_no, r.body) for r in read.collect())
+            assert rows == want, size
+            # A filter on the path leaves files out, which deals the splits differently.
+            own = read.where(F.col("path").endswith("c.json")).collect()
+            assert sorted((r.line_no, r.body) for r in own) == [w[1:] for w in want if w[0] == "c.json"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_events_of_one_file_with_their_lines(spark, tmp_path):
+    folder = sf_dir("sf0.001")
+    lines, mapping = (read_table(spark, folder, t) for t in ("log_lines", "log_paths"))
+    ordered = lines.orderBy("path", "line_no").collect()
+    (tmp_path / "all.json").write_text("\n".join(r.body for r in ordered) + "\n")
+    events = jobs.load_log_file(wh := Warehouse.fresh(spark, "one_file"), str(tmp_path / "all.json"), mapping)
+    want = event_log.load_event_staging(lines, event_log.jsonpaths(mapping))
+    assert rows_of_spark(events.drop("file_line", "object_no")) == rows_of_spark(want) == rows_of_spark(wh.table("staging_events"))
+    numbered = Counter((r.file_line, r.object_no) for r in events.collect())
+    assert max(numbered.values()) == 1
+    for (line, place), _ in numbered.items():
+        assert ordered[line - 1].body.strip() and (place == 1 or (line, place - 1) in numbered)
+    (tmp_path / "bad.json").write_text('{"userId": 1}\n\n{"userId": "abc"}\n')  # made up
+    with pytest.raises(Exception, match="bad.json line 3"):
+        jobs.load_log_file(wh, str(tmp_path / "bad.json"), mapping)
+    assert wh.table("staging_events").count() == want.count()

@@ -9,9 +9,11 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from playmart import specs
 from playmart.operators import skew
+from playmart.operators.dimensions import size_in_bytes
 from playmart.plans import quality, star
 
 SONGS = [
@@ -80,7 +82,7 @@ def test_songplays_and_time(events, songs):
 
 
 def test_salted_join_gives_the_same_facts(events, songs, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     assert numbered(star.build_songplays(events, songs)) == EXPECTED_FACTS
 
 
@@ -115,9 +117,39 @@ def test_matched_play_without_user_fails(events, songs, spark):
 
 def test_salted_join_matches_plain_join_on_skewed_keys(spark):
     # One key holds most rows; several small-side rows fan that key out.
-    big = spark.createDataFrame([(i % 50 if i % 3 else 0, i) for i in range(3000)] + [(None, -1)],
+    big = spark.createDataFrame([(i % 50 if i % 3 else 0, i) for i in range(3000)] + [(None, i) for i in range(900)],
                                 "k int, v int")
     small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (7, "d"), (None, "e")], "k2 int, w string")
-    got = sorted(tuple(r) for r in skew.salted_join(big, small, ["k"], ["k2"], salts=4, share=0.1).collect())
-    want = sorted(tuple(r) for r in big.join(small, big.k == small.k2).collect())
-    assert got == want and len(got) > 2000
+    for how in ("inner", "left"):
+        got = skew.salted_join(big, small, ["k"], ["k2"], how, tasks=8)
+        want = big.join(small, big.k == small.k2, how)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() > 2000
+
+
+def test_no_task_of_a_salted_join_gets_far_more_than_its_share(spark):
+    # Key 0 holds half of all rows, a quarter has no key.
+    key = F.when(F.col("id") % 4 < 2, 0).when(F.col("id") % 4 == 2, F.col("id"))
+    big = spark.range(40_000).select(key.alias("k"), "id")
+    small = spark.range(40_000).select(F.col("id").alias("k2"), F.lit("x").alias("w"))
+    hot = {r.k: r.salts for r in skew.hot_keys(big, ["k"], 8).collect()}
+    assert hot == {0: 4}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = skew.salted_join(big, small, ["k"], ["k2"], "left")
+        rows = [r.n for r in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(rows) == 40_000 and max(rows) <= 4 * 40_000 / 8
+
+
+def test_few_wide_rows_are_not_broadcast(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # leaves the choice to the size check
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(i, "w" * 1000) for i in range(10)], "k2 long, w string")
+    assert 10_000 < size_in_bytes(small) < 11_000
+    for limit, joined in ((9_000, "__salt"), (11_000, "BroadcastHashJoin [k")):
+        skew.skew_safe_join(big, small, ["k"], ["k2"], broadcast_bytes=limit).explain()
+        assert joined in capsys.readouterr().out
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
