@@ -26,6 +26,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -49,7 +50,7 @@ SIMPLER = bytes.maketrans((ascii_uppercase + ".,;:!?\v\f\r\t").encode(), (ascii_
 BREAK = b"\xff"
 
 BITMAP_BITS = 27
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
 #: Multiplier that joins word codes to a phrase code.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,17 +98,21 @@ def holds(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def bitmap_of(codes: DataFrame) -> bytes:
-    """A compressed bitmap of fixed size that marks the values of column ``code``."""
+def bitmap_of(codes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that marks the values of column ``code``."""
     at = F.col("code").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
     rows = (codes.groupBy(F.shiftright(at, 6).alias("place"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 AS int))")).alias("bits")).toArrow())
     bitmap = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
     bitmap[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def pack_bitmap(bitmap: np.ndarray) -> bytes:
     return zlib.compress(bitmap.tobytes(), 1)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def read_bitmap(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), np.uint64)
 
@@ -145,47 +150,69 @@ def encode_words(docs: DataFrame, seed: int) -> DataFrame:
     return docs.select("lang", encode("text").alias("words"))
 
 
-def count_phrases(encoded: DataFrame, length: int, ends: bytes, shorter: bytes | None,
-                  least_count: int = LEAST_COUNT) -> DataFrame:
-    """(lang, phrase, code, n) of phrases of ``length`` words that begin or end
-    with a word in the bitmap ``ends`` and, from there on, extend a phrase in the
-    bitmap ``shorter`` by one word; only those that occur ``least_count`` times."""
-    shared = encoded.sparkSession.sparkContext.broadcast((ends, shorter))
+class Frontier(NamedTuple):
+    """What a round grows: phrases that begin or end with a word in ``ends`` and
+    with none of earlier rounds (``taken``), as long as each of their ends is
+    ``frequent`` and what they extend from there is in ``shorter``."""
+
+    frequent: np.ndarray
+    taken: np.ndarray
+    ends: np.ndarray
+    shorter: np.ndarray | None = None
 
-    def grown(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ends, shorter = (packed and read_bitmap(packed) for packed in shared.value)
+    def phrases(self, words: np.ndarray, length: int) -> np.ndarray:
+        """The phrases of ``length`` words to count, a row each time they occur."""
         n = max(len(words) - length + 1, 0)
-        is_end = holds(ends, words) & (words > 0)
-        first, last = is_end[:n], is_end[length - 1:]
-        places = np.flatnonzero(first | last)
-        first, last = first[places], last[places]
+        usable = holds(self.frequent, words) & ~holds(self.taken, words) & (words > 0)
+        is_end = holds(self.ends, words) & usable
+        places = np.flatnonzero((is_end[:n] | is_end[length - 1:]) & usable[:n] & usable[length - 1:])
         for i in range(1, length - 1):
-            inside = words[places + i] > 0
-            places, first, last = places[inside], first[inside], last[inside]
-        inside = (words[places] > 0) & (words[places + length - 1] > 0)
-        if shorter is not None:
-            known = holds(shorter, phrase_codes(words, length - 1))
-            inside &= (known[places] | ~first) & (known[places + 1] | ~last)
-        phrases = words[places[inside, None] + np.arange(length)]
-        code = reduce(lambda code, i: code * STEP + phrases[:, i], range(1, length), phrases[:, 0])
-        distinct, at, group, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+            places = places[words[places + i] > 0]
+        if self.shorter is not None:
+            known = holds(self.shorter, phrase_codes(words, length - 1))
+            places = places[(known[places] | ~is_end[places]) & (known[places + 1] | ~is_end[places + length - 1])]
+        return words[places[:, None] + np.arange(length)]
+
+
+def codes_of(phrases: np.ndarray) -> np.ndarray:
+    """The code of each row of words, as ``phrase_codes`` gives it."""
+    return reduce(lambda code, i: code * STEP + phrases[:, i], range(1, phrases.shape[1]), phrases[:, 0])
+
+
+def with_code(phrases: DataFrame, length: int) -> DataFrame:
+    @F.pandas_udf("long")
+    def code(own: pd.Series) -> pd.Series:
+        words = np.frombuffer(b"".join(own), ">u8").astype(np.uint64).reshape(-1, length)
+        return pd.Series(codes_of(words).view(np.int64))
+
+    return phrases.withColumn("code", code("phrase"))
+
+
+def count_phrases(encoded: DataFrame, length: int, frontier: Frontier, least_count: int = LEAST_COUNT) -> DataFrame:
+    """(lang, phrase, n) of the frontier's phrases of ``length`` words that occur
+    ``least_count`` times."""
+    packed = [bitmap is not None and pack_bitmap(bitmap) for bitmap in frontier]
+    shared = encoded.sparkSession.sparkContext.broadcast(packed)
+
+    def distinct(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        code = codes_of(phrases)
+        _, at, group, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
         if (phrases[at][group] == phrases).all():
-            return phrases[at], distinct, n
-        return phrases, code, np.ones(len(code), np.int64)  # two phrases share a code: leave the sum to Spark
+            return phrases[at], n
+        return phrases, np.ones(len(code), np.int64)  # two phrases share a code: leave the sum to Spark
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Frontier(*[read_bitmap(bitmap) if bitmap else None for bitmap in shared.value])
         for batch in batches:
-            own = batch.to_pandas()
-            for lang, texts in own.groupby("lang")["words"]:
-                phrases, code, n = grown(np.frombuffer(bytes(8).join(texts), np.uint64))
+            for lang, texts in batch.to_pandas().groupby("lang")["words"]:
+                phrases, n = distinct(own.phrases(np.frombuffer(bytes(8).join(texts), np.uint64), length))
                 data = pa.py_buffer(phrases.astype(">u8").tobytes())
                 keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * length), len(n), [None, data])
-                columns = [pa.repeat(lang, len(n)), keys.cast(pa.binary()), pa.array(code.view(np.int64)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "code", "n"])
+                columns = [pa.repeat(lang, len(n)), keys.cast(pa.binary()), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
-    return (encoded.mapInArrow(counted, "lang string, phrase binary, code long, n long")
-            .groupBy("lang", "phrase").agg(F.max("code").alias("code"), F.sum("n").alias("n"))
-            .where(F.col("n") >= least_count))
+    return (encoded.mapInArrow(counted, "lang string, phrase binary, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
 
 
 def part(first: Column, words: Column) -> Column:
@@ -255,22 +282,23 @@ def mine_phrases(docs: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT
     words = all_words.where(F.col("n") >= least_count).withColumn("phrase", F.unhex(F.lpad(F.hex("code"), 16, "0")))
     searched = totals = all_words.groupBy("lang").agg(F.sum("n").alias("n"))
     counts, settled, least = words.select("lang", "phrase", "n"), [], least_count
+    frequent = bitmap_of(words)
+    taken, known = np.zeros_like(frequent), {length: np.zeros_like(frequent) for length in range(2, LONGEST)}
     for number in itertools.count(1):
         below = least * ROUND_FACTOR
         texts = encoded.join(searched, "lang", "left_semi")
-        frontier = words.where((F.col("n") >= least) & (F.col("n") < below)).join(searched, "lang", "left_semi")
-        ends, shorter = bitmap_of(frontier), None
+        ends = bitmap_of(words.where((F.col("n") >= least) & (F.col("n") < below)).join(searched, "lang", "left_semi"))
         for length in range(2, LONGEST + 1):
-            found = stored(count_phrases(texts, length, ends, shorter, least_count), f"round-{number}-length-{length}")
-            counts = counts.union(found.select("lang", "phrase", "n"))
-            if found.isEmpty():
-                break
-            shorter = bitmap_of(found)
+            frontier = Frontier(frequent, taken, ends, known.get(length - 1))
+            found = stored(count_phrases(texts, length, frontier, least_count), f"round-{number}-length-{length}")
+            counts = counts.union(found)
+            if length < LONGEST:
+                known[length] = known[length] | bitmap_of(with_code(found, length))
+        taken = taken | ends
         # What the words still to come can score at most; nothing once all have been taken.
         bound = words.where(F.col("n") >= below).groupBy("lang").agg(F.min("n").alias("next"))
         limit = F.coalesce(F.expr("1000 * n div next"), F.lit(-1))
-        # A phrase whose ends belong to two rounds was counted in both, alike.
-        phrases = stored(scored_phrases(counts.join(searched, "lang", "left_semi").distinct(), totals)
+        phrases = stored(scored_phrases(counts.join(searched, "lang", "left_semi"), totals)
                          .join(bound, "lang", "left").where(F.col("score") > limit), f"round-{number}-scored")
         enough = (searched.join(bound, "lang", "left").join(phrases.groupBy("lang").count(), "lang", "left")
                   .withColumn("settled", F.col("next").isNull() | (F.coalesce("count", F.lit(0)) >= top)))
