@@ -49,7 +49,7 @@ SIMPLER = bytes.maketrans((ascii_uppercase + ".,;:!?\v\f\r\t").encode(), (ascii_
 #: Stands between pieces; no UTF-8 text holds this byte.
 BREAK = b"\xff"
 
-BITMAP_BITS = 27
+BITMAP_BITS = 25
 KNOWN_WORDS = 150_000
 #: Multiplier that joins word codes to a phrase code.
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -202,6 +202,7 @@ def count_phrases(encoded: DataFrame, length: int, frontier: Frontier, least_cou
         return phrases, np.ones(len(code), np.int64)  # two phrases share a code: leave the sum to Spark
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _codes.cache_clear()  # the worker may have coded words before
         own = Frontier(*[read_bitmap(bitmap) if bitmap else None for bitmap in shared.value])
         for batch in batches:
             for lang, texts in batch.to_pandas().groupby("lang")["words"]:
