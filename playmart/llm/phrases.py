@@ -287,7 +287,8 @@ def mine_phrases(docs: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT
     taken, known = np.zeros_like(frequent), {length: np.zeros_like(frequent) for length in range(2, LONGEST)}
     for number in itertools.count(1):
         below = least * ROUND_FACTOR
-        texts = encoded.join(searched, "lang", "left_semi")
+        # One row per language: a shuffled join would put a language's texts into one task.
+        texts = encoded.join(F.broadcast(searched), "lang", "left_semi")
         ends = bitmap_of(words.where((F.col("n") >= least) & (F.col("n") < below)).join(searched, "lang", "left_semi"))
         for length in range(2, LONGEST + 1):
             frontier = Frontier(frequent, taken, ends, known.get(length - 1))
