@@ -15,7 +15,8 @@ from tests.conftest import sf_dir
 
 
 def rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    """All rows, without fact ids: those are unique, but their values are free."""
+    return Counter(tuple(r) for r in df.drop("songplay_id").collect())
 
 
 @pytest.mark.parametrize("build", [star.songplays_from_dir, star.time_from_dir,
