@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import in_short_batches
+from playmart.llm.names import free_name
 from playmart.session import read_table
 
 SIMILARITY = 0.8
@@ -188,9 +189,9 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS, simil
 
 
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
-                           block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``docs`` with ``benchmark_matches``: per item found, its id, the word
-    edits and where in the text its window starts.
+                           block_chars: int = BLOCK_CHARS, column: str = "benchmark_matches") -> DataFrame:
+    """``docs`` with a new ``column``: per item found, its id, the word edits
+    and where in the text its window starts.
 
     Words are compared in lower case without punctuation; in scripts without
     spaces (Chinese, Japanese, Thai and the like) each letter counts as a word.
@@ -198,7 +199,8 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: fl
     exact copies, as such short phrases occur in many texts by chance. Null and empty texts
     and texts without an item have an empty list, as have all for an empty
     benchmark; null item texts are left out. An item row that repeats is
-    reported for each of its rows. All other columns pass unchanged.
+    reported for each of its rows. A column of the same name is replaced, all
+    others pass unchanged.
     """
     spark = docs.sparkSession
 
@@ -212,14 +214,15 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: fl
         return search("text")
 
     found = [matches(index) for index in benchmark_blocks(benchmark, block_chars, similarity)]
-    return in_short_batches(docs).withColumn("benchmark_matches", reduce(F.concat, found) if found else
-                           F.array().cast(MATCHES))
+    return in_short_batches(docs).withColumn(
+        column, reduce(F.concat, found) if found else F.array().cast(MATCHES))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    return (with_benchmark_matches(docs, benchmark, **options)
-            .where(F.size("benchmark_matches") == 0).select(*docs.columns))
+    """``docs`` without those that hold a benchmark item; all columns stay as they were."""
+    matches = free_name(docs, "benchmark_matches")
+    return (with_benchmark_matches(docs, benchmark, column=matches, **options)
+            .where(F.size(matches) == 0).drop(matches))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.names import free_name
 from playmart.session import read_table
 
 #: The bitmap of repeated fingerprints has 2 ** ROUTE_BITS bits (4 MB).
@@ -145,10 +146,11 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per distinct text, the one with the largest doc_id,
     all columns as they were. Rows whose text is unique are not shuffled."""
-    routed = docs.withColumn("_routed", _may_repeat(docs.sparkSession, repeated_bitmap(docs)))
-    best = (routed.where("_routed").groupBy(_same_text().alias("_text"))
+    route = free_name(docs, "_routed")
+    routed = docs.withColumn(route, _may_repeat(docs.sparkSession, repeated_bitmap(docs)))
+    best = (routed.where(F.col(route)).groupBy(_same_text().alias("_text"))
             .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), F.struct("doc_id")).alias("_row")))
-    return routed.where("not _routed").drop("_routed").unionByName(best.select("_row.*"))
+    return routed.where(~F.col(route)).drop(route).unionByName(best.select("_row.*"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import in_short_batches
+from playmart.llm.names import free_name
 from playmart.session import read_table
 
 DIMENSIONS = 2048
@@ -130,9 +131,8 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     return LanguageModel(languages, codes, weights, np.maximum(2.0 * right - 1.0, 0.0))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with lang_pred, score (0 to 1) and ambiguous added; existing
-    columns of these names are replaced, all others pass unchanged.
+def language_of(text: str, model: LanguageModel | None) -> Column:
+    """lang_pred, score (0 to 1) and ambiguous of column ``text``, as one struct.
 
     A text that is null, empty or without any letter gets ``und`` with score
     0, and so does every text when there is no model.
@@ -152,9 +152,28 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             out.iloc[rows, 2] = order[:, -1] - second < AMBIGUOUS_LEAD
         return out
 
-    return (in_short_batches(docs).withColumn("_language", predict("text"))
-            .withColumns({c: F.col(f"_language.{c}") for c in ("lang_pred", "score", "ambiguous")})
-            .drop("_language"))
+    return predict(text)
+
+
+def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``docs`` with the fields of ``language_of`` added as columns; existing
+    columns of these names are replaced, all others pass unchanged."""
+    found = free_name(docs, "_language")
+    return (in_short_batches(docs).withColumn(found, language_of("text", model))
+            .withColumns({c: F.col(f"{found}.{c}") for c in ("lang_pred", "score", "ambiguous")})
+            .drop(found))
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``docs`` without texts whose language cannot be told: null, empty or
+    without a letter. Where ``lang`` is null it becomes the predicted language;
+    without a model it stays null. All other columns pass unchanged."""
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = free_name(docs, "_language")
+    return (in_short_batches(docs).withColumn(found, language_of("text", model))
+            .where(F.col(f"{found}.lang_pred") != UNDETERMINED)
+            .withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).drop(found))
 
 
 def held_out(doc_id: str = "doc_id", parts: int = 5, part: int = 0):

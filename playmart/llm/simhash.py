@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components
 from playmart.llm.batches import in_short_batches
+from playmart.llm.names import free_name
 from playmart.session import read_table, shared_dir
 
 SHINGLE_WORDS = 4
@@ -107,8 +108,8 @@ def links_within(members: np.ndarray, max_distance: int) -> list[tuple[np.ndarra
     """Links from the first fingerprint of each connected part of a cell to the rest of it."""
     links, rest = [], members
     while len(rest) > 1:
-        root, rest, frontier = rest[0], rest[1:], [members[:0]]
-        frontier = [rest[:0].dtype.type(root)]
+        root, rest = rest[0], rest[1:]
+        frontier = [root]
         while frontier and len(rest):
             near = _near(rest, frontier.pop(), max_distance)
             if near.any():
@@ -205,9 +206,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         F.min(F.struct(F.col("_id").isNull(), "_id", "_hash")).alias("_first"))
     judged = rows.join(first, F.col("_group").eqNullSafe(F.col("_of"))).withColumn(
         "_stays", F.col("_id").eqNullSafe(F.col("_first._id")) & F.col("_hash").eqNullSafe(F.col("_first._hash")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("_hash"))
-    kept = docs.join(judged.where("not _stays or _rows > 1").select("_id", "_hash"), same, "left_anti")
-    repeated = judged.where("_stays and _rows > 1").select("_id", "_hash")
+    own_id, own_hash = free_name(docs, "_id"), free_name(docs, "_hash")
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & F.xxhash64("text").eqNullSafe(F.col(own_hash))
+    keys = [F.col("_id").alias(own_id), F.col("_hash").alias(own_hash)]
+    kept = docs.join(judged.where("not _stays or _rows > 1").select(*keys), same, "left_anti")
+    repeated = judged.where("_stays and _rows > 1").select(*keys)
     if repeated.isEmpty():
         return kept
     return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from playmart.llm import language_model, toxicity, url_filter
+from playmart.llm import decontaminate, exact_dedup, language, language_model, simhash, toxicity, url_filter
 
 #: Made-up texts with nulls, repeats and an id that is missing.
 TEXTS = [(1, "a b c a b"), (2, "A b d"), (3, None), (4, "x y a b c"), (5, "a b a b"), (6, ""), (None, "c c q"), (5, "a b a b")]
+WORDS = "the same few words stand in both of these texts"
 
 
 def test_language_model_equals_a_plain_one(spark):
@@ -96,3 +97,21 @@ def test_pipeline_on_odd_tables(spark):
     empty = docs.where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_stages_leave_clashing_columns_alone(spark):
+    # Made-up texts, one of them twice; every extra column has a name that some operator uses.
+    texts = [(1, f"{WORDS} one"), (2, f"{WORDS} one"), (3, "quite another text about nothing much"), (4, "123"), (5, None)]
+    extra = ["score", "lang_pred", "ambiguous", "_language", "_id", "_hash", "_routed", "_text", "_row", "benchmark_matches"]
+    docs = spark.createDataFrame([(*t, None, *[f"own {c}" for c in extra]) for t in texts],
+                                 "doc_id long, text string, lang string, " + ", ".join(f"{c} string" for c in extra))
+    labelled = spark.createDataFrame([("plain words in one tongue", "en"), ("palabras en otra lengua", "es")], "text string, lang string")
+    benchmark = spark.createDataFrame([(1, "another text about nothing much")], "item_id long, text string")
+    named = language.keep_known_languages(docs, language.fit_language_model(labelled))
+    assert {r.lang for r in named.collect()} <= {"en", "es"}
+    for kept, ids in [(named, [1, 2, 3]), (language.keep_known_languages(docs, None), [1, 2, 3]),
+                      (exact_dedup.drop_exact_copies(docs), [2, 3, 4, 5]), (simhash.drop_near_duplicates(docs.where("doc_id < 5")), [1, 3, 4]),
+                      (decontaminate.drop_contaminated(docs, benchmark), [1, 2, 4, 5])]:
+        rows = kept.collect()
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in rows) == ids
+        assert all(r[c] == f"own {c}" for r in rows for c in extra)
