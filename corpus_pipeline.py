@@ -16,10 +16,9 @@ from playmart.session import fresh_dir, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a text or letter, whose language cannot be told."""
-    model = language.fit_language_model(docs.where(~language.held_out()))
-    return (language.identify_language(docs, model).where(f"lang_pred <> '{language.UNDETERMINED}'")
-            .select(*docs.columns))
+    """Drop documents without a text or letter, whose language cannot be told,
+    and fill in the language of those that name none."""
+    return language.keep_known_languages(docs, language.fit_language_model(docs.where(~language.held_out())))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
