@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 import pytest
 
+from playmart.operators import similar_text
 from playmart.operators.similar_text import similar_pairs
 from playmart.plans import audience, catalogue, reference_sql
 from playmart.session import read_table
@@ -52,6 +53,12 @@ def test_similar_pairs_finds_every_pair(spark, edits):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_keys_travel_without_their_texts(spark):
+    rows = spark.createDataFrame([(7, "a long title", "a long name")], "row long, title string, name string")
+    for moved in (False, True):
+        assert similar_text._keyed(rows, "row", ("title", "name"), 2, moved).dtypes == [("__key", "bigint"), ("row", "bigint")]
+
+
 def test_suggestions_equal_brute_force(spark):
     con = duck(sf_dir("odd"))
     songs = con.sql("SELECT DISTINCT title, artist_name FROM catalog_songs "
