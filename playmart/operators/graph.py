@@ -16,11 +16,13 @@ never the edges.
 from __future__ import annotations
 
 import itertools
+import math
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.identity import assign_unique_ids
 from playmart.session import fresh_dir, shared_dir
 
 CHECKPOINT_EVERY = 5
@@ -105,52 +107,69 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
 
     ``edges`` has ``src``, ``dst`` and ``weight``; a vertex passes its rank
     to its successors in proportion to edge weight, and vertices without
-    out-edges spread theirs evenly over all vertices.
-
-    Each round shrinks the L1 error by ``damping``, so after a round that
-    changed the ranks by delta in total the error left is at most
-    damping * delta / (1 - damping); every rank is at least
-    (1 - damping) / n. Iterating until delta falls below
-    relative_accuracy * (1 - damping)^2 / (damping * n) therefore makes
-    every rank accurate to ``relative_accuracy``, for any graph size.
+    out-edges spread theirs evenly over all vertices. The rounds move
+    numbers in place of the ids.
+
+    If a round changes no rank by more than a share c of it, then no rank is
+    off by more than about c * (j + 1), where j is the number of steps after
+    which all rank still under way, damping^j / (1 - damping), is less than the
+    smallest rank, (1 - damping) / n. The rounds end when that is within
+    ``relative_accuracy``, which needs few more of them in a larger graph.
+
+    Groups of vertices that no edge leaves get their share of the rank slowest:
+    their error shrinks by ``damping`` each round. Some rounds (10, 20, 40, ...)
+    therefore add what such errors will sum up to, until that once fails to help.
     """
     shared_dir(vertices.sparkSession)
-    nodes = vertices.select("id").distinct().checkpoint(eager=True)
+    nodes = assign_unique_ids(vertices.select("id").distinct(), "node").checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
-    tolerance = relative_accuracy * (1.0 - damping) ** 2 / (damping * n)
+        return nodes.select("id", F.lit(0.0).alias("rank"))
+    base = (1.0 - damping) / n
+    steps = math.ceil(math.log(base * (1.0 - damping)) / math.log(damping))
+    tolerance = relative_accuracy / (steps + 2)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    stored = BucketedCopy(edges.join(out_weight, "src")
-                           .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")),
+    ends = [nodes.select(F.col("id").alias(end), F.col("node").alias(f"{end}_node")) for end in ("src", "dst")]
+    stored = BucketedCopy(edges.join(out_weight, "src").join(ends[0], "src").join(ends[1], "dst")
+                           .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"),
+                                   (F.col("weight") / F.col("total")).alias("p")),
                            "src", "pagerank-edges")
     try:
         share = stored.df
-        sources = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-        flagged = nodes.join(sources, "id", "left").select(
-            "id", F.col("has_out").isNull().alias("dangling")).checkpoint(eager=True)
-        ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-        base = (1.0 - damping) / n
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+        sources = share.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).distinct()
+        ranks = (nodes.select("node").join(sources, "node", "left")
+                 .select("node", F.col("has_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
+                 .checkpoint(eager=True))
+        dangling_rank = F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass")
+        dangling_mass = ranks.agg(dangling_rank).first()[0] or 0.0
+        leap, change_at_leap = 10, math.inf
         for round_no in itertools.count(1):
-            passed = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                      .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
-            new = (ranks.join(passed, "id", "left")
-                   .select("id", "dangling", F.col("rank").alias("old"),
+            passed = (share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                      .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
+            new = (ranks.join(passed, "node", "left")
+                   .select("node", "dangling", F.col("rank").alias("old"),
                            (F.lit(base + damping * dangling_mass / n)
                             + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
             new = _cut(new, round_no)
             # One pass over the new ranks (each row carries its old rank) gives
             # both the change and the next round's dangling mass.
-            stats = (new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"))
-                     .first())
+            stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
+                            dangling_rank).first()
             ranks.unpersist()
             ranks = new
             dangling_mass = stats["dangling_mass"] or 0.0
-            if (stats["delta"] or 0.0) < tolerance:
+            if stats["change"] < tolerance:
                 break
+            if stats["change"] >= change_at_leap:
+                leap = 0
+            change_at_leap = math.inf
+            if round_no == leap:
+                settled = (F.col("rank") - F.lit(damping) * F.col("old")) / F.lit(1.0 - damping)
+                ranks = new.withColumn("rank", F.greatest(settled, F.lit(base))).checkpoint(eager=True)
+                new.unpersist()
+                dangling_mass = ranks.agg(dangling_rank).first()[0] or 0.0
+                leap, change_at_leap = 2 * leap, stats["change"]
         # The result must not depend on the edge table once it is removed.
-        return ranks.select("id", "rank").checkpoint(eager=True)
+        return nodes.join(ranks, "node").select("id", "rank").checkpoint(eager=True)
     finally:
         stored.drop()

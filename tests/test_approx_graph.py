@@ -139,6 +139,24 @@ def test_pagerank_matches_power_iteration(spark):
         assert got[v] == pytest.approx(rank[i], rel=1e-6)
 
 
+def test_pagerank_settles_soon_where_groups_of_vertices_keep_their_rank(spark, monkeypatch):
+    from playmart.operators import graph
+
+    links = [(0, 0), (1, 2), (2, 3), (3, 1), (2, 1), (4, 0), (4, 5)]
+    rounds = []
+    real = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df, number: rounds.append(number) or real(df, number))
+    ranks = graph.pagerank(spark.range(6), spark.createDataFrame([(a, b, 1.0) for a, b in links],
+                                                                  "src long, dst long, weight double"))
+    flow = np.zeros((6, 6))
+    for a, b in links:
+        flow[b, a] = 1 / sum(a == x for x, _ in links)
+    flow[:, 5] = 1 / 6
+    want = np.linalg.solve(np.eye(6) - 0.85 * flow, np.full(6, 0.15 / 6))
+    assert {r.id: r.rank for r in ranks.collect()} == pytest.approx(dict(enumerate(want)), rel=1e-6)
+    assert len(rounds) < 70
+
+
 def test_graph_jobs_remove_their_edge_tables(spark):
     from playmart.operators import graph
 
