@@ -15,18 +15,22 @@ width at once.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from playmart.llm.batches import in_short_batches
 from playmart.session import fresh_dir, read_table
@@ -47,7 +51,10 @@ CHUNK_SCHEMA = ("part int, chunk_start long, n_ids long, doc_ids array<long>, do
 #: Pieces of text between blanks whose ids a task remembers: the newest ones,
 #: and as many from before that.
 CACHED_PIECES = 600_000
-TEXTS_PER_CALL = 128
+CACHED_MARKS = 10_000
+TEXTS_PER_CALL = 500
+#: Letters with one lower case and no other way to write them, then ASCII punctuation.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,10 +69,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for s in range(len(COUNTS) - 1, 0, -1):  # the fullest word that fits is set last
         if s > 1 and WIDTHS[s - 1] >= widest:
             continue  # then all fit the next, fuller one
-        wide = np.cumsum(rows > (1 << int(WIDTHS[s])) - 1, axis=1, dtype=np.int16)
-        fits = wide[:, COUNTS[s] - 1:COUNTS[s] - 1 + BLOCK_IDS].copy()
-        fits[:, 1:] -= wide[:, :BLOCK_IDS - 1]
-        selector[fits == 0] = s
+        # Whether the next ``held`` ids all fit, for more and more of them.
+        fits, held = rows <= (1 << int(WIDTHS[s])) - 1, 1
+        while held < COUNTS[s]:
+            more = min(held, int(COUNTS[s]) - held)
+            fits, held = fits[:, :-more] & fits[:, more:], held + more
+        np.copyto(selector, np.int8(s), where=fits[:, :BLOCK_IDS])
     selector = selector.ravel()
     # Go through all blocks from word to word side by side.
     next_word, end, starts = at[::BLOCK_IDS], block_end[::BLOCK_IDS], [at[:0]]
@@ -102,61 +111,74 @@ def unpack(words: np.ndarray, block_offsets: np.ndarray, wide_ids: np.ndarray, n
     return ids[:n]
 
 
-def split_mark(piece: str) -> tuple[str, str]:
-    """The word, and the full stop or comma after it. The vocabulary ignores
-    case and keeps letters and punctuation apart, so ``Word,`` has the ids of
-    ``word`` and then those of the comma. Said of ASCII only, where that is plain."""
-    if not piece.isascii():
-        return piece, ""
-    word = piece.lower()
-    return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
-
-
 class Pieces:
     """Ids (little-endian uint32) of the pieces of text between blanks.
 
     The vocabulary drops white space and never joins tokens across it, so a
-    text's ids are those of its pieces one after another.
+    text's ids are those of its pieces one after another. It also ignores case
+    and keeps letters and punctuation apart, so ``Word,`` has the ids of ``word``
+    and then those of the comma. Such plain words of Western European letters
+    need no normalizing or splitting and go straight to the tokenizer's model.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c.isalpha()}
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
-        self.marks = {mark: array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes()
-                      for mark in ("", ".", ",")}
-
-    def learn(self, pieces: set[str]) -> None:
-        """Find the ids of pieces not known yet, with one call for new words."""
-        known, earlier = self.known, self.earlier
-        split = {piece: split_mark(piece) for piece in pieces}
-        words = {word for word, _ in split.values()}.difference(known)
-        new = list(words.difference(earlier))
-        known.update((word, earlier[word]) for word in words.difference(new))
-        encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def word_ids(self, word: str) -> bytes:
+        """The ids of a plain word in lower case."""
+        ids = self.known.get(word) or self.earlier.get(word)
+        if ids is None:
+            tokens = self.model.tokenize(word if word.isascii() else word.translate(self.letters))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        self.known[word] = ids
+        return ids
+
+    def learn(self, pieces: list[str]) -> None:
+        """Find the ids of pieces not known yet, with one call for all that are not plain."""
+        known, earlier, marks, other = self.known, self.earlier, self.marks, []
+        for piece in pieces:
+            if piece in earlier:
+                known[piece] = earlier[piece]
+            elif plain := PLAIN_WORD.fullmatch(piece):
+                word, mark = plain.groups()
+                if mark not in marks:
+                    if len(marks) > CACHED_MARKS:
+                        marks.clear()
+                    marks[mark] = array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes()
+                known[piece] = self.word_ids(word.lower()) + marks[mark]
+            else:
+                other.append(piece)
+        encoding = self.tokenizer.encode(other, is_pretokenized=True, add_special_tokens=False)
         ids = array("I", encoding.ids).tobytes()
-        ends = (4 * np.cumsum(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))).tolist()
-        known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends], ends))))
-        for piece, (word, mark) in split.items():
-            known[piece] = known[word] + self.marks[mark]
+        ends = (4 * np.cumsum(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(other)))).tolist()
+        known.update(zip(other, map(ids.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text; a few texts at a time share one call for what is new."""
+        """The ids of each text; each piece is looked up once for some texts at a time."""
         for at in range(0, len(texts), TEXTS_PER_CALL):
             if len(self.known) > CACHED_PIECES:
                 self.earlier, self.known = self.known, {}
-            split = [text.replace("\n", " ").split(" ") for text in texts[at:at + TEXTS_PER_CALL]]
-            pieces = list(chain.from_iterable(split))
-            ids = list(map(self.known.get, pieces))
+            some = pa.array(texts[at:at + TEXTS_PER_CALL], pa.large_string())
+            split = pc.split_pattern(pc.replace_substring(some, "\n", " "), " ")
+            pieces = split.values.dictionary_encode()
+            different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+            ids = list(map(self.known.get, different))
             new = [i for i, known in enumerate(ids) if known is None]
-            self.learn({pieces[i] for i in new})
+            self.learn([different[i] for i in new])
             for i in new:
-                ids[i] = self.known[pieces[i]]
-            start = 0
-            for own in split:
-                yield np.frombuffer(b"".join(ids[start:start + len(own)]), "<u4")
-                start += len(own)
+                ids[i] = self.known[different[i]]
+            ids = pa.array(ids, pa.large_binary()).take(pieces.indices)
+            ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[split.offsets.to_numpy()] // 4
+            joined = np.frombuffer(ids.buffers()[2] or b"", "<u4", ends[-1])
+            for start, end in pairwise(ends.tolist()):
+                yield joined[start:end]
 
 
 @lru_cache(maxsize=1)

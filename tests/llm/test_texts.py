@@ -94,6 +94,29 @@ def test_packed_ids_come_back():
             assert (token_files.unpack(*token_files.pack(ids), n) == ids).all()
 
 
+def test_plain_words_go_straight_to_the_model():
+    vocabulary = token_files.read_vocabulary()
+    library = Tokenizer.from_str(vocabulary)
+    library.encode_special_tokens = True
+    pieces = token_files.Pieces(vocabulary)
+    whole, asked = pieces.tokenizer, []
+
+    class Asked:
+        def encode(self, text, **options):
+            asked.extend(text if options.get("is_pretokenized") else [])
+            return whole.encode(text, **options)
+
+    pieces.tokenizer = Asked()
+    # Made-up words: plain ones, then contractions, combining marks, digits and other scripts.
+    plain = ["Été, naïve?!", "STRASSE straße. (", "word word, Word&&& word'", ""]
+    other = ["it's", "e\u0301t\u00e9", "a>\u0338", "\u0130zmir", "x1y2", "\u4e2d\u6587\u3002", "a\tb\u00a0c", "<|endoftext|>"]
+    for texts, whole_pieces in ((plain, {"("}), (other, set(other))):
+        asked.clear()
+        for text, ids in zip(texts, pieces.encode(texts), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+        assert set(asked) - {""} == whole_pieces
+
+
 def test_token_files_hold_the_librarys_ids(spark, tmp_path):
     vocabulary = token_files.read_vocabulary()
     library = Tokenizer.from_str(vocabulary)
