@@ -194,3 +194,10 @@ def test_song_load_fails_on_bad_number(spark):
     files = spark.createDataFrame([("song_data/A/A/1.json", '{"year": "soon"}')], "path string, body string")
     with pytest.raises(Exception):
         song_files.load_song_staging(files).collect()
+
+
+def test_a_filter_on_events_does_not_parse_them_again(spark):
+    lines = spark.createDataFrame([("a.json", 1, "{}")], "path string, line_no int, body string")
+    rows = event_log.load_event_staging(lines, [f"$.{name}" for name in specs.STAGING_EVENTS.names])
+    plays = rows.where("page = 'NextSong' AND ts IS NOT NULL").select("ts")
+    assert plays._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson(") == 1
