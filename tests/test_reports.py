@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
+from playmart.operators.pairs import co_occurrence_counts
 from playmart.plans import quality, reference_sql, reports, star
 from tests.conftest import assert_same_rows, duck, sf_dir
 
@@ -122,3 +127,34 @@ def test_artist_listener_similarity_with_small_blocks(spark, block_size):
     folder = sf_dir("sf0.01")
     df = reports.artist_listener_similarity(star.facts_from_dir(spark, folder), block_size=block_size)
     assert_same_rows(df, duck(folder), reference_sql("artist_listener_similarity"), columns=df.columns)
+
+
+def _random_groups(seed: int) -> list[tuple[int, int, str]]:
+    """Made-up groups of items: small ones, and three that hold nearly all items."""
+    draw = random.Random(seed)
+    items = [f"item {i}" for i in range(1200)]
+    sizes = [draw.randint(1, 30) for _ in range(200)] + [1100, 1150, 1200]
+    return [(g % 7, g, item) for g, size in enumerate(sizes) for item in draw.sample(items, size)]
+
+
+@pytest.mark.parametrize("block_size", [100, 8192])
+def test_co_occurrence_counts_of_large_and_small_groups(spark, block_size):
+    rows = _random_groups(1)
+    held = {}
+    for day, group, item in rows:
+        held.setdefault((day, group), []).append(item)
+    want = Counter(pair for items in held.values() for pair in combinations(sorted(items), 2))
+    df = co_occurrence_counts(spark.createDataFrame(rows, "day int, group int, item string"), ["day", "group"], "item",
+                              block_size, least=4)
+    got = df.toPandas()
+    assert dict(zip(zip(got.item_a, got.item_b), got.n)) == {pair: n for pair, n in want.items() if n >= 4}
+    assert len(got) > 1000
+
+
+def test_only_counted_pairs_are_rows(spark):
+    """One listener of 3,000 artists has 4.5 million pairs of them; no pair is sent on to be counted elsewhere."""
+    rows = spark.range(3000).selectExpr("1 AS user_id", "CAST(id AS string) AS artist_id")
+    df = co_occurrence_counts(rows, ["user_id"], "artist_id", least=2)
+    after_counting, counting, _ = df._jdf.queryExecution().executedPlan().toString().partition("FlatMapGroupsInArrow")
+    assert counting and "Exchange hashpartitioning" not in after_counting
+    assert df.count() == 0
